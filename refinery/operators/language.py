@@ -119,16 +119,20 @@ def train(samples: DataFrame, text_col: str = "text", label_col: str = "lang",
 
 def predict_texts(model: LanguageModel, texts: list[str]) -> tuple[list[str], list[float]]:
     """Top label and its probability for each text (driver-free helper, also used in tests)."""
+    return _predict(model.labels, model.log_prior, model.log_lik, model.num_buckets, texts)
+
+
+def _predict(labels, log_prior, log_lik, num_buckets, texts):
     langs, scores = [], []
     for t in texts:
-        b = trigram_buckets(t, model.num_buckets)
+        b = trigram_buckets(t, num_buckets)
         n = b.size
-        logits = model.log_prior + model.log_lik[b].sum(axis=0, dtype=np.float64)
+        logits = log_prior + log_lik[b].sum(axis=0, dtype=np.float64)
         logits = logits / max(1.0, n / GRAMS_PER_UNIT)
         p = np.exp(logits - logits.max())
         p /= p.sum()
         i = int(np.argmax(p))
-        langs.append(model.labels[i])
+        langs.append(labels[i])
         scores.append(float(min(1.0, p[i])))
     return langs, scores
 
@@ -138,16 +142,17 @@ _RESULT = StructType([StructField("lang", StringType()), StructField("score", Do
 
 def score_column(model: LanguageModel, text: Column, spark: SparkSession) -> Column:
     """``struct<lang, score>`` for each text (null for null text)."""
-    bc = spark.sparkContext.broadcast(model)
+    # Plain arrays only: broadcast values are pickled by reference to their classes.
+    bc = spark.sparkContext.broadcast((list(model.labels), model.log_prior, model.log_lik, model.num_buckets))
 
     @F.pandas_udf(_RESULT)
     def predict(s: pd.Series) -> pd.DataFrame:
-        m = bc.value
+        labels, log_prior, log_lik, num_buckets = bc.value
         mask = s.notna()
         langs = pd.Series([None] * len(s), dtype=object)
         scores = pd.Series([np.nan] * len(s), dtype="float64")
         if mask.any():
-            lg, sc = predict_texts(m, s[mask].tolist())
+            lg, sc = _predict(labels, log_prior, log_lik, num_buckets, s[mask].tolist())
             langs[mask.values] = lg
             scores[mask.values] = sc
         return pd.DataFrame({"lang": langs, "score": scores})
