@@ -223,3 +223,44 @@ def near_duplicate_rate_by_source(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("docs"),
         (F.count("_dup") / F.count(F.lit(1))).alias("dup_rate"),
     )
+
+
+# ---------------------------------------------------------------- reference statements
+
+DEDUP_EXACT_CORPUS_SQL = """
+WITH g AS (SELECT text, min(doc_id) AS m, count(*) AS copies FROM crawl_docs GROUP BY text)
+SELECT DISTINCT c.doc_id, c.shard, c.source, c.url, c.lang_hint, c.text, c.crawl_ts, c.meta, g.copies
+FROM crawl_docs c JOIN g ON c.doc_id = g.m
+"""
+
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT min(doc_id) AS min_doc_id, count(*) AS n_rows, count(DISTINCT doc_id) AS n_ids,
+       count(DISTINCT source) AS n_sources, min(crawl_ts) AS first_ts
+FROM crawl_docs WHERE text IS NOT NULL GROUP BY text HAVING count(DISTINCT doc_id) >= 2
+"""
+
+DUPLICATE_REPORT_BY_SOURCE_SQL = """
+WITH p AS (
+  SELECT source, count(*) AS n_rows, count(DISTINCT doc_id) AS n_ids,
+         count(DISTINCT CASE WHEN text IS NULL THEN doc_id END) AS n_null
+  FROM crawl_docs GROUP BY source),
+k AS (SELECT arg_min(source, doc_id) AS source FROM crawl_docs GROUP BY text),
+kk AS (SELECT source, count(*) AS n_kept FROM k GROUP BY source)
+SELECT p.source, n_rows, n_ids, n_null, coalesce(n_kept, 0) AS n_kept FROM p LEFT JOIN kk USING (source)
+"""
+
+SOURCE_OVERLAP_SQL = r"""
+WITH d AS (SELECT DISTINCT source, text FROM crawl_docs
+           WHERE regexp_matches(text, '[^\t-\r\x1c-\x20\x{85}\p{Z}]'))
+SELECT a.source AS source_a, b.source AS source_b, count(*) AS shared
+FROM d a JOIN d b ON a.text = b.text AND a.source < b.source GROUP BY ALL
+"""
+
+SHINGLE_DOCUMENTS_SQL = r"""
+WITH w AS (SELECT doc_id, text, regexp_extract_all(text, '[^\t-\r\x1c-\x20\x{85}\p{Z}]+') AS w FROM crawl_docs)
+SELECT doc_id,
+  CASE WHEN text IS NULL THEN NULL
+       WHEN len(w) < 13 THEN []::VARCHAR[]
+       ELSE list_transform(range(1, len(w) - 11), lambda i: array_to_string(w[i:i + 12], '_')) END AS shingles
+FROM w
+"""

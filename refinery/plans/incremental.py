@@ -223,3 +223,43 @@ def dedup_against_seen(spark: SparkSession, docs: DataFrame, state_dir: str) ->
 def incremental_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = tables.crawl_docs(spark, tables_dir)
     return dedup_against_seen(spark, docs, new_work_dir(spark, "incremental_exact_dedup"))
+
+
+# ---------------------------------------------------------------- reference statements
+
+_BLANK = r"regexp_matches(text, '\A[\t-\r\x1c-\x20\x{85}\p{Z}]*\z')"
+
+VALIDATE_CRAWL_RECORDS_SQL = f"""
+WITH g AS (
+  SELECT doc_id, shard, source, url, lang_hint, text, crawl_ts, meta, count(*) AS k
+  FROM crawl_docs GROUP BY ALL),
+s AS (
+  SELECT doc_id, source, 'null_text' AS status, k AS n FROM g WHERE text IS NULL
+  UNION ALL SELECT doc_id, source, 'blank_text', k FROM g WHERE text IS NOT NULL AND {_BLANK}
+  UNION ALL SELECT doc_id, source, 'ok', 1 FROM g WHERE text IS NOT NULL AND NOT {_BLANK}
+  UNION ALL SELECT doc_id, source, 'repeat', k - 1 FROM g WHERE text IS NOT NULL AND NOT {_BLANK} AND k > 1)
+SELECT doc_id, source, status FROM s, range(s.n)
+"""
+
+UPSERT_CORPUS_BY_URL_SQL = """
+SELECT url, doc_id, source, lang_hint, text, crawl_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawl_ts DESC, doc_id DESC) AS rn FROM crawl_docs)
+WHERE rn = 1
+"""
+
+INCREMENTAL_EXACT_DEDUP_SQL = """
+SELECT doc_id, shard, source, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY text ORDER BY shard, doc_id) AS rn
+  FROM crawl_docs WHERE text IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+def resume_refine_by_shard_sql() -> str:
+    from refinery.plans.quality import BASIC_GATE_SQL
+
+    return f"""
+WITH i AS (SELECT shard, count(*) AS rows_in FROM crawl_docs GROUP BY shard),
+o AS (SELECT shard, count(*) AS rows_out FROM ({BASIC_GATE_SQL}) GROUP BY shard)
+SELECT i.shard, rows_in, coalesce(rows_out, 0) AS rows_out FROM i LEFT JOIN o USING (shard)
+"""

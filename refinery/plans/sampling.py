@@ -37,3 +37,8 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebalance_partitions(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     return sample.rebalance(tables.crawl_docs(spark, tables_dir), n)
+
+
+# DuckDB statements of the exact jobs, used to test them.
+LIMIT_DOCUMENTS_SQL = "SELECT * FROM crawl_docs ORDER BY doc_id LIMIT 1000"
+REBALANCE_PARTITIONS_SQL = "SELECT * FROM crawl_docs"

@@ -170,3 +170,26 @@ def stream_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_upsert_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_upsert_by_url(spark, _export_stream(spark, tables_dir), new_work_dir(spark, "stream_upsert_by_url"))
+
+
+# ---------------------------------------------------------------- reference statements
+
+
+def stream_quality_gate_sql() -> str:
+    from refinery.plans.quality import BASIC_GATE_SQL
+
+    return f"SELECT doc_id, source, lang_hint, text, crawl_ts FROM ({BASIC_GATE_SQL})"
+
+
+STREAM_LANGUAGE_COUNTS_SQL = """
+SELECT CAST(crawl_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       coalesce(nullif(lower(trim(regexp_extract(lang_hint, '^([^-_]*)', 1))), ''), 'und') AS lang,
+       count(*) AS docs, sum(coalesce(length(text), 0)) AS chars
+FROM crawl_docs GROUP BY ALL
+"""
+
+STREAM_UPSERT_BY_URL_SQL = """
+SELECT url, doc_id, source, text, crawl_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY crawl_ts DESC, doc_id DESC) AS rn FROM crawl_docs)
+WHERE rn = 1
+"""
