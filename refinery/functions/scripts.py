@@ -42,6 +42,15 @@ def jis_level1_kanji() -> list[str]:
     return out
 
 
+# Kana counted by the Japanese ratio (the kanji are counted separately).
+KANA = r"[ぁ-ゖァ-ヶｦ-ﾟ]"
+
+
+@lru_cache(maxsize=None)
+def jis_level1_string() -> str:
+    return "".join(jis_level1_kanji())
+
+
 @lru_cache(maxsize=None)
 def japanese_class() -> str:
     """Hiragana, katakana, half-width katakana and level-1 kanji.

@@ -165,8 +165,14 @@ def _hit_lengths(w: Column, n_min: int, n_max: int) -> Column:
         lambda _x, i: F.aggregate(
             F.sequence(F.lit(n_min), F.lit(n_max)),
             F.lit(0),
+            # Cheap single-word checks first: '&' short-circuits before the
+            # slices are built.
             lambda acc, n: F.when(
-                (n <= i) & (i + n < m) & (F.slice(w, i - n + 1, n) == F.slice(w, i + 2, n)),
+                (n <= i)
+                & (i + n < m)
+                & (F.get(w, i - n) == F.get(w, i + 1))
+                & (F.get(w, i - 1) == F.get(w, i + n))
+                & (F.slice(w, i - n + 1, n) == F.slice(w, i + 2, n)),
                 n,
             ).otherwise(acc),
         ),

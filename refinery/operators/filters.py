@@ -93,8 +93,20 @@ def judge_korean_ratio(text, min_ratio: float = 0.25) -> Judgement:
     return judge_script_ratio(text, scripts.KOREAN, min_ratio, "korean_ratio")
 
 
+def japanese_count(text) -> Column:
+    """Kana and level-1 kanji.  The 2,965 kanji are removed with ``translate``
+    (a hash lookup per character) rather than a regex class of thousands of
+    ranges, which Java would test range by range."""
+    t = col_of(text)
+    no_kana = F.regexp_replace(t, scripts.KANA, "")
+    no_kanji = F.translate(no_kana, scripts.jis_level1_string(), "")
+    return F.length(t) - F.length(no_kanji)
+
+
 def judge_japanese_ratio(text, min_ratio: float = 0.8) -> Judgement:
-    return judge_script_ratio(text, scripts.japanese_class(), min_ratio, "japanese_ratio")
+    t = col_of(text)
+    r = japanese_count(t).cast("double") / (dense(t).cast("double") + F.lit(EPS))
+    return {"japanese_ratio": r, "keep": _keep(r >= min_ratio)}
 
 
 def judge_chinese_ratio(text, min_ratio: float = 0.8) -> Judgement:

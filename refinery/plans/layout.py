@@ -2,18 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from refinery.sources.tables import spread
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions
-    than there are cores (a large file with one row group arrives in one).
-
-    Input that already has enough partitions is left as it is, so on a large
-    corpus this adds no shuffle.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+__all__ = ["spread"]

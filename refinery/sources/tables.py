@@ -15,8 +15,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions
+    than there are cores (a large file with one row group arrives in one).
+
+    Input that already has enough partitions is left as it is, so on a large
+    corpus this adds no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one table; narrow input is spread so per-row work uses every core."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def crawl_docs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -218,3 +218,31 @@ def test_rebalance(spark, tables_dir):
     assert max(sizes) - min(sizes) <= 0.1 * mean + 1
     plan = df.filter(F.col("text").isNotNull())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Filter") < plan.index("Repartition")
+
+
+def py_remove_repeated(text: str) -> str:
+    """Straightforward Python statement of repeated-phrase trimming."""
+    w = re.findall(rf"[^{WS}]+", text)
+    for _ in range(3):
+        m = len(w)
+        marked = set()
+        for i in range(m):
+            for n in range(3, 14):
+                if n <= i and i + n < m and w[i - n:i] == w[i + 1:i + n + 1]:
+                    marked.update(range(i - n + 3, i))
+                    marked.update(range(i + 1, i + n - 2))
+        w = [x for j, x in enumerate(w) if j not in marked]
+    return " ".join(x for j, x in enumerate(w) if j + 1 >= len(w) or x != w[j + 1])
+
+
+def test_repeated_phrases_match_python_statement(spark, tables_dir):
+    from refinery.operators.clean import remove_repeated_phrases_expr
+
+    docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull()).select("text")
+    rows = docs.select("text", remove_repeated_phrases_expr("text").alias("out")).collect()
+    for r in rows:
+        assert r.out == py_remove_repeated(r.text)
+    # Invented cases with phrases repeated around pivots.
+    for t in ["a b c d e X a b c d e Y a b c d e", "p q r s t u v w x y z 0 1 M p q r s t u v w x y z 0 1"]:
+        got = spark.createDataFrame([(t,)], "t string").select(remove_repeated_phrases_expr("t")).first()[0]
+        assert got == py_remove_repeated(t)
