@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from refinery.operators.minhash import MASK32, slot_seeds
 
@@ -40,23 +41,31 @@ def term_counts(df: DataFrame, tokens_col: str, num_features: int = NUM_FEATURES
 
 
 def tfidf(df: DataFrame, id_col: str, tokens_col: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    """``(id, bucket, tf, weight)`` for each distinct id and bucket with tf > 0."""
+    """``(id, bucket, tf, weight)`` for each distinct id and bucket with tf > 0.
+
+    Document frequencies are one ``groupBy(bucket)``; the record count N rides
+    along as bucket -1 (every record contributes one row to it), so the IDF
+    table of at most ``num_features + 1`` rows is built with a window over that
+    bounded table and broadcast to the term rows.
+    """
     counted = term_counts(df.select(id_col, tokens_col), tokens_col, num_features)
     per_record = counted.select(id_col, "_idx", "_tf").dropDuplicates([id_col])
-    n_records = per_record.agg(F.count(F.lit(1)).alias("_n"))
     rows = per_record.select(
         id_col, F.explode(F.arrays_zip(F.col("_idx").alias("bucket"), F.col("_tf").alias("tf"))).alias("_z")
     ).select(id_col, F.col("_z.bucket").alias("bucket"), F.col("_z.tf").alias("tf"))
-    dfreq = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
-    return (
-        rows.join(F.broadcast(dfreq), "bucket")
-        .crossJoin(F.broadcast(n_records))
-        .select(
-            id_col,
-            F.col("bucket").cast("int"),
-            F.col("tf").cast("long"),
-            (F.col("tf") * F.log((F.col("_n") + 1) / (F.col("_df") + 1))).alias("weight"),
-        )
+    marks = rows.select("bucket").unionByName(per_record.select(F.lit(-1).alias("bucket")))
+    dfreq = marks.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
+    n = F.max(F.when(F.col("bucket") == -1, F.col("_df"))).over(Window.partitionBy())
+    idf = (
+        dfreq.withColumn("_n", n)
+        .filter(F.col("bucket") >= 0)
+        .select("bucket", F.log((F.col("_n") + 1) / (F.col("_df") + 1)).alias("_idf"))
+    )
+    return rows.join(F.broadcast(idf), "bucket").select(
+        id_col,
+        F.col("bucket").cast("int"),
+        F.col("tf").cast("long"),
+        (F.col("tf") * F.col("_idf")).alias("weight"),
     )
 
 
