@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from refinery.functions.text import let
+
 NUM_BUCKETS = 1 << 18
 ALPHA = 0.5
 GRAMS_PER_UNIT = 150
@@ -71,28 +73,38 @@ class LanguageModel:
     log_prior: np.ndarray  # (L,)
     log_lik: np.ndarray  # (B, L) float32
     num_buckets: int = NUM_BUCKETS
+    alpha: float = ALPHA
+    doc_counts: dict | None = None
+    counts: DataFrame | None = None  # (bucket, lang, count): the training statistics
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a Parquet table of non-empty bucket rows plus metadata."""
-        nz = np.flatnonzero((self.log_lik != self.log_lik.min(axis=0)).any(axis=1))
-        rows = [(int(b), [float(x) for x in self.log_lik[b]]) for b in nz]
-        spark.createDataFrame(rows, "bucket int, log_lik array<double>").write.parquet(f"{path}/table")
-        meta = {
-            "labels": self.labels,
-            "log_prior": self.log_prior.tolist(),
-            "floor": self.log_lik.min(axis=0).tolist(),
-            "num_buckets": self.num_buckets,
-        }
+        """Write the training statistics (a Spark table) and the metadata."""
+        if self.counts is None:
+            raise ValueError("only a trained model can be saved")
+        self.counts.write.parquet(f"{path}/counts")
+        meta = {"doc_counts": self.doc_counts, "num_buckets": self.num_buckets, "alpha": self.alpha}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> LanguageModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        b, labels = meta["num_buckets"], meta["labels"]
-        mat = np.tile(np.asarray(meta["floor"], dtype=np.float32), (b, 1))
-        for r in spark.read.parquet(f"{path}/table").toLocalIterator():
-            mat[r[0]] = r[1]
-        return LanguageModel(labels, np.asarray(meta["log_prior"]), mat, b)
+        counts = spark.read.parquet(f"{path}/counts")
+        return _build(counts, meta["doc_counts"], meta["num_buckets"], meta["alpha"])
+
+
+def _build(counts: DataFrame, doc_counts: dict, num_buckets: int, alpha: float) -> LanguageModel:
+    """The model matrix from the (bounded) per-bucket counts."""
+    labels = sorted(doc_counts)
+    if num_buckets * len(labels) * 4 > MAX_MODEL_BYTES:
+        raise ValueError("language model too large: lower num_buckets")
+    index = {lab: i for i, lab in enumerate(labels)}
+    mat = np.zeros((num_buckets, len(labels)), dtype=np.float64)
+    for r in counts.toLocalIterator():
+        mat[r[0], index[r[1]]] = r[2]
+    totals = mat.sum(axis=0)
+    log_lik = np.log((mat + alpha) / (totals + alpha * num_buckets)).astype(np.float32)
+    n = np.asarray([doc_counts[lab] for lab in labels], dtype=np.float64)
+    return LanguageModel(labels, np.log(n / n.sum()), log_lik, num_buckets, alpha, dict(doc_counts), counts)
 
 
 def train(samples: DataFrame, text_col: str = "text", label_col: str = "lang",
@@ -104,17 +116,7 @@ def train(samples: DataFrame, text_col: str = "text", label_col: str = "lang",
     )
     counts = grams.groupBy("bucket", "lang").count()
     docs = {r[0]: r[1] for r in samples.groupBy(label_col).count().collect()}
-    labels = sorted(docs)
-    if num_buckets * len(labels) * 4 > MAX_MODEL_BYTES:
-        raise ValueError("language model too large: lower num_buckets")
-    index = {lab: i for i, lab in enumerate(labels)}
-    mat = np.zeros((num_buckets, len(labels)), dtype=np.float64)
-    for r in counts.toLocalIterator():
-        mat[r[0], index[r[1]]] = r[2]
-    totals = mat.sum(axis=0)
-    log_lik = np.log((mat + alpha) / (totals + alpha * num_buckets)).astype(np.float32)
-    n = np.asarray([docs[lab] for lab in labels], dtype=np.float64)
-    return LanguageModel(labels, np.log(n / n.sum()), log_lik, num_buckets)
+    return _build(counts, docs, num_buckets, alpha)
 
 
 def predict_texts(model: LanguageModel, texts: list[str]) -> tuple[list[str], list[float]]:
@@ -160,30 +162,59 @@ def score_column(model: LanguageModel, text: Column, spark: SparkSession) -> Col
     return predict(text)
 
 
-def vote(chunk_scores: DataFrame, id_col: str, min_score: float = 0.8, min_voting: float = 0.6,
-         min_share: float = 0.3) -> DataFrame:
-    """``(id, detectedLang)`` from per-chunk ``(id, chunk_no, lang, score)``.
+_ROW_RESULT = StructType(
+    [StructField("langs", ArrayType(StringType())), StructField("scores", ArrayType(DoubleType()))]
+)
+
 
-    Repeated chunks (from repeated rows) collapse first.  A chunk votes when its
-    score exceeds ``min_score``.  With fewer than ``min_voting`` of the chunks
-    voting nothing is detected (''); otherwise the languages holding at least
-    ``min_share`` of the chunks are listed, most votes first, ties by code.
-    Each group holds at most the chunks of one document.
+def score_chunks_column(model: LanguageModel, chunks: Column, spark: SparkSession) -> Column:
+    """``struct<langs, scores>``: top label and probability of every chunk in an
+    array of chunks (one UDF call per row, so a document's chunks are scored
+    together and no shuffle is needed to vote)."""
+    bc = spark.sparkContext.broadcast((list(model.labels), model.log_prior, model.log_lik, model.num_buckets))
+
+    @F.pandas_udf(_ROW_RESULT)
+    def predict(s: pd.Series) -> pd.DataFrame:
+        labels, log_prior, log_lik, num_buckets = bc.value
+        langs, scores = [], []
+        for arr in s:
+            if arr is None:
+                langs.append(None)
+                scores.append(None)
+                continue
+            lg, sc = _predict(labels, log_prior, log_lik, num_buckets, [str(x) for x in arr])
+            langs.append(lg)
+            scores.append(sc)
+        return pd.DataFrame({"langs": langs, "scores": scores})
+
+    return predict(chunks)
+
+
+def vote_expr(langs: Column, scores: Column, min_score: float = 0.8, min_voting: float = 0.6,
+              min_share: float = 0.3) -> Column:
+    """detectedLang of one document from its chunks' top labels and scores.
+
+    A chunk votes when its score exceeds ``min_score``.  With no chunks, or
+    fewer than ``min_voting`` of them voting, nothing is detected (''); otherwise
+    the languages holding at least ``min_share`` of the chunks are listed, most
+    votes first, ties by code.
     """
-    chunks = chunk_scores.groupBy(id_col, "chunk_no").agg(F.first("lang").alias("lang"), F.first("score").alias("score"))
-    g = chunks.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.collect_list(F.when(F.col("score") > min_score, F.col("lang"))).alias("_v"),
-    )
-    c = F.col("_c").cast("double")
-    v = F.col("_v")
-    counted = F.transform(
-        F.array_distinct(v), lambda lang: F.struct((-F.size(F.filter(v, lambda x: x == lang))).alias("neg"), lang.alias("lang"))
-    )
-    keep = F.filter(F.array_sort(counted), lambda s: (-s["neg"]).cast("double") >= F.lit(min_share) * c)
-    listed = F.array_join(F.transform(keep, lambda s: s["lang"]), " ")
-    detected = F.when(F.size(v).cast("double") < F.lit(min_voting) * c, F.lit("")).otherwise(listed)
-    return g.select(id_col, detected.alias("detectedLang"))
+    c = F.size(langs).cast("double")
+    voters = F.filter(F.arrays_zip(langs.alias("l"), scores.alias("s")), lambda z: z["s"] > min_score)
+    v = F.transform(voters, lambda z: z["l"])
+
+    def listed(v: Column) -> Column:
+        counted = F.transform(
+            F.array_distinct(v),
+            lambda lang: F.struct((-F.size(F.filter(v, lambda x: x == lang))).alias("neg"), lang.alias("lang")),
+        )
+        keep = F.filter(F.array_sort(counted), lambda s: (-s["neg"]).cast("double") >= F.lit(min_share) * c)
+        return F.array_join(F.transform(keep, lambda s: s["lang"]), " ")
+
+    detected = let(v, lambda vv: F.when(
+        (c == 0) | (F.size(vv).cast("double") < F.lit(min_voting) * c), F.lit("")
+    ).otherwise(listed(vv)))
+    return F.coalesce(detected, F.lit(""))
 
 
 def has_wanted(detected: Column, wanted: list[str]) -> Column:

@@ -145,35 +145,48 @@ def line_chunks(text, chunk_lines: int = 20) -> Column:
     return F.when(t.isNotNull(), let(F.regexp_extract_all(t, F.lit(r"[^\r\n]+"), 0), body))
 
 
-def sample_line_chunks(
-    df: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    chunk_lines: int = 20,
-    max_chunks: int = 10,
-    seed: int = 0,
-) -> DataFrame:
-    """``(id, chunk_no, chunk, n_chunks)``: all chunks of a document when it has
-    at most ``max_chunks``, else ``max_chunks`` of them chosen by a seeded hash
-    of (id, chunk number), so reruns pick the same ones."""
-    cs = line_chunks(text_col, chunk_lines)
-    df = df.filter(F.col(text_col).isNotNull()).select(F.col(id_col), cs.alias("_cs"))
-    picked = F.transform(
+def choose_chunks(chunks: Column, doc_key: Column, max_chunks: int = 10, seed: int = 0) -> Column:
+    """``array<struct<j, c>>`` from a bound chunk array: all chunks when there
+    are at most ``max_chunks``, else ``max_chunks`` of them chosen by a seeded
+    hash of (document key, chunk number), so reruns pick the same ones."""
+    return F.transform(
         F.slice(
             F.array_sort(
                 F.transform(
-                    F.col("_cs"),
-                    lambda c, j: F.struct(F.xxhash64(F.lit(seed), F.col(id_col), j).alias("h"), j.alias("j"), c.alias("c")),
+                    chunks,
+                    lambda c, j: F.struct(F.xxhash64(F.lit(seed), doc_key, j).alias("h"), j.alias("j"), c.alias("c")),
                 )
             ),
             1,
             max_chunks,
         ),
-        lambda s: F.struct(s["j"].alias("j"), s["c"].alias("c")),
+        lambda s: F.struct(s["j"].cast("int").alias("j"), s["c"].alias("c")),
+    )
+
+
+def with_chosen_chunks(df: DataFrame, key: Column, text_col: str = "text", chunk_lines: int = 20,
+                       max_chunks: int = 10, seed: int = 0) -> DataFrame:
+    """Adds ``_n_chunks`` and ``_pick`` (the chosen line chunks) per row."""
+    df = df.withColumn("_lc", line_chunks(text_col, chunk_lines))
+    return df.withColumn("_n_chunks", F.size("_lc").cast("int")).withColumn(
+        "_pick", choose_chunks(F.col("_lc"), key, max_chunks, seed)
+    ).drop("_lc")
+
+
+def sample_line_chunks(
+    df: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    chunk_lines: int = 20,
+    max_chunks: int = 10,
+    seed: int = 0,
+) -> DataFrame:
+    """``(id, chunk_no, chunk, n_chunks)`` for the chosen chunks of every row."""
+    df = with_chosen_chunks(df.filter(F.col(text_col).isNotNull()), F.col(id_col), text_col, chunk_lines,
+                            max_chunks, seed)
+    return df.select(id_col, "_n_chunks", F.explode("_pick").alias("_p")).select(
+        id_col, F.col("_p.j").alias("chunk_no"), F.col("_p.c").alias("chunk"), F.col("_n_chunks").alias("n_chunks")
     )
-    return df.select(
-        F.col(id_col), F.size("_cs").alias("n_chunks"), F.explode(picked).alias("_p")
-    ).select(id_col, F.col("_p.j").cast("int").alias("chunk_no"), F.col("_p.c").alias("chunk"), F.col("n_chunks").cast("int"))
 
 
 def tokenize_japanese(text) -> Column:

@@ -3,12 +3,12 @@ filter by wanted languages, and report declared-versus-detected mismatches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.text import normalize_hint
 from refinery.operators import language, split
-from refinery.plans.layout import spread
+from refinery.plans.layout import barrier, spread
 from refinery.sources import tables
 from refinery.sources.workspace import new_work_dir
 
@@ -44,19 +44,35 @@ def train_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def with_chunk_scores(model: language.LanguageModel, docs: DataFrame, key: Column,
+                      text_col: str = "text") -> DataFrame:
+    """Adds ``_pick`` (chosen line chunks) and ``_sc`` (their labels and
+    scores) to every row; one UDF call scores all chunks of a row."""
+    df = split.with_chosen_chunks(spread(docs), key, text_col)
+    chunk_texts = F.transform(F.col("_pick"), lambda p: p["c"])
+    return df.withColumn("_sc", language.score_chunks_column(model, chunk_texts, docs.sparkSession))
+
+
 def chunk_scores(model: language.LanguageModel, docs: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``(id, chunk_no, lang, score)`` per chosen line chunk of every input row."""
-    chunks = split.sample_line_chunks(spread(docs.select(id_col, text_col)), id_col, text_col)
-    scored = chunks.withColumn("_p", language.score_column(model, F.col("chunk"), docs.sparkSession))
-    return scored.select(id_col, "chunk_no", F.col("_p.lang").alias("lang"), F.col("_p.score").alias("score"))
+    df = with_chunk_scores(model, docs.select(id_col, text_col).filter(F.col(text_col).isNotNull()),
+                           F.col(id_col), text_col)
+    z = F.arrays_zip(F.col("_pick").alias("p"), F.col("_sc.langs").alias("l"), F.col("_sc.scores").alias("s"))
+    return df.select(id_col, F.explode(z).alias("_z")).select(
+        id_col, F.col("_z.p.j").alias("chunk_no"), F.col("_z.l").alias("lang"), F.col("_z.s").alias("score")
+    )
 
 
-def detect(model: language.LanguageModel, docs: DataFrame, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """``docs`` with ``detectedLang`` ('' when undetected); one row per input row."""
-    votes = language.vote(chunk_scores(model, docs, id_col, text_col), id_col)
-    return docs.join(votes, id_col, "left").withColumn("detectedLang", F.coalesce("detectedLang", F.lit("")))
+def detect(model: language.LanguageModel, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+           key: Column | None = None) -> DataFrame:
+    """``docs`` with ``detectedLang`` ('' when undetected), row by row: the
+    chunks of a row are chosen, scored and voted inside that row, so no shuffle
+    or join is needed."""
+    key = key if key is not None else F.col(id_col)
+    df = barrier(with_chunk_scores(model, docs, key, text_col))
+    voted = language.vote_expr(F.col("_sc.langs"), F.col("_sc.scores"))
+    return df.withColumn("detectedLang", voted).drop("_pick", "_n_chunks", "_sc")
 
 
 def score_language_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +105,8 @@ def language_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", "source", "text", normalize_hint("lang_hint").alias("hint"))
         .filter(F.col("hint").isin(labels))
     )
-    votes = language.vote(chunk_scores(model, docs), "doc_id")
-    per_doc = docs.select("doc_id", "source", "hint").dropDuplicates(["doc_id"]).join(votes, "doc_id", "left")
-    first = F.split(F.coalesce(F.col("detectedLang"), F.lit("")), " ")[0]
+    per_doc = detect(model, docs).select("doc_id", "source", "hint", "detectedLang").dropDuplicates(["doc_id"])
+    first = F.split(F.col("detectedLang"), " ")[0]
     return per_doc.groupBy("source").agg(
         F.count(F.lit(1)).alias("docs"),
         F.sum((first == "").cast("long")).alias("undetected"),

@@ -32,15 +32,11 @@ from refinery.operators.clean import (
     strip_boilerplate_expr,
 )
 from refinery.plans.dedup_jobs import _write_and_read
+from refinery.plans.layout import barrier
 from refinery.sources import tables
 from refinery.sources.schemas import CRAWL_SCHEMA, WEB_SCHEMA
 
 
-def barrier(df: DataFrame) -> DataFrame:
-    """Keep later filters from being pushed below (and re-running) earlier projections."""
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def keep_all(df: DataFrame, conds: list[Column]) -> DataFrame:
     cond = F.lit(True)
     for c in conds:

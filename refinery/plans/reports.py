@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from refinery.functions.lexicon import terms
 from refinery.operators import filters, html, pii
 from refinery.operators.clean import normalize_unicode_expr, normalize_whitespace_expr
-from refinery.plans.refine import barrier, block_terms
+from refinery.plans.layout import barrier
+from refinery.plans.refine import block_terms
 from refinery.sources import tables
 
 
