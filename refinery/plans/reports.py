@@ -84,3 +84,37 @@ def html_pages_to_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     docs = pii.mask_columns(docs, pii.EMAIL_URL_RULES, "text")
     return barrier(docs).filter(filters.judge_length("text")["keep"])
+
+
+def filter_drop_report_sql() -> str:
+    """DuckDB statement of the drop report (same stages, same order)."""
+    ws = r"\t-\r\x1c-\x20\x{85}\p{Z}"
+    strip = rf"regexp_replace(t, '\A[{ws}]+|[{ws}]+\z', '', 'g')"
+    words = rf"regexp_extract_all(t, '[^{ws}]+')"
+    dense = r"length(regexp_replace(t, '[ \t\n\r\f\x0B]', '', 'g'))"
+    return rf"""
+WITH terms AS (SELECT list(DISTINCT term) AS b FROM lexicon_terms
+               WHERE kind = 'block' AND (lang = 'ko' OR lang IS NULL) AND term <> ''),
+n AS (SELECT source, regexp_replace(nfc_normalize(text), '[ᄀ-ᇿ]', '', 'g') AS t FROM crawl_docs),
+m AS (
+  SELECT source, t, {strip} AS s, {words} AS w, string_split({strip}, chr(10)) AS lines,
+         len(list_filter(b, lambda x: contains(t, x))) AS hits
+  FROM n, terms),
+j AS (
+  SELECT source,
+    CASE WHEN t IS NULL THEN 'null_text'
+         WHEN hits > 0 THEN 'blocklist'
+         WHEN NOT coalesce(length(s) BETWEEN 50 AND 100000, false) THEN 'length'
+         WHEN NOT coalesce(len(w) > 0 AND length(array_to_string(w, '')) / len(w) BETWEEN 3 AND 10, false)
+           THEN 'mean_word_length'
+         WHEN NOT (len(list_filter(w, lambda x: contains(x, '#') OR contains(x, '...') OR contains(x, '…')))
+                   / (len(w) + 1e-12) <= 0.1::DOUBLE) THEN 'symbol_ratio'
+         WHEN NOT (len(list_filter(lines, lambda x: regexp_matches(x, '\A[{ws}]*[*·•‧ㆍ]'))) / len(lines) <= 0.9::DOUBLE
+                   AND len(list_filter(lines, lambda x: regexp_matches(x, '(\.\.\.|…)[{ws}]*\z'))) / len(lines)
+                       <= 0.3::DOUBLE) THEN 'bullet_ellipsis'
+         WHEN NOT ((length(t) - length(regexp_replace(t, '[ㄱ-힣]', '', 'g'))) / ({dense} + 1e-12) >= 0.25::DOUBLE)
+           THEN 'korean_ratio'
+         ELSE 'kept' END AS stage
+  FROM m)
+SELECT source, stage, count(*) AS rows FROM j GROUP BY ALL
+"""

@@ -64,3 +64,16 @@ WITH lines AS (
 SELECT doc_id, CAST(pos - 1 AS INTEGER) AS pos, ps[pos] AS sentence
 FROM pieces, range(1, len(ps) + 1) t(pos)
 """
+
+# RE2 has no class subtraction, so "other letters and digits" is written as
+# negated classes.
+_KANA = "ぁ-ゟ゠-ヿㇰ-ㇿｦ-ﾟ"
+TOKEN_RE2 = (
+    rf"[\p{{Han}}々]+|[ぁ-ゟ]+|[゠-ヿㇰ-ㇿｦ-ﾟ]+"
+    rf"|(?:[^\P{{L}}\p{{Han}}々{_KANA}]|[^\P{{N}}\p{{Han}}々{_KANA}])+"
+    rf"|[^{_WS}\p{{L}}\p{{N}}\p{{Han}}々{_KANA}]+"
+)
+
+TOKENIZE_JAPANESE_SQL = f"""
+SELECT rec_id, regexp_extract_all(content, '{TOKEN_RE2}') AS tokens FROM web_records
+"""
