@@ -1,10 +1,10 @@
 """Near-duplicate detection with MinHash.
 
 * ``word_shingles`` / ``char_shingles``: n-gram windows of a text.
-* ``signature``: k seeded min-hashes of a shingle set, computed per row in the
-  JVM (no explode, no shuffle).  Slot j is ``min over shingles s of
-  xxhash64(seed_j, xxhash64(s)) mod 2^32``; two documents agree in a slot with
-  probability equal to the Jaccard similarity of their shingle sets.
+* ``signatures``: k seeded min-hashes of each document's shingle set.  Slot j
+  is ``min over shingles s of (a_j * xxhash64(s) + b_j) mod (2^31 - 1)``; two
+  documents agree in a slot with probability (close to) the Jaccard similarity
+  of their shingle sets.  Computed as an explode and ``min`` aggregates.
 * ``subset_keys``: for "at least m of k slots agree" the pair must share one of
   the C(k, m) m-slot subsets.  Keying documents by those subsets turns "has a
   matching partner with a lower id" into a ``min`` aggregate per key: exact,
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from refinery.functions.text import col_of, let, words
 
 MASK32 = 1 << 32
+# Mersenne prime 2^31 - 1: slot hashes are residues modulo it.
+PRIME31 = (1 << 31) - 1
 
 
 def _mix(x: int) -> int:
@@ -129,16 +131,48 @@ def signatures(
 ) -> DataFrame:
     """``(id, signature)`` for each distinct id with non-null text.
 
-    Signatures are computed row by row before the only shuffle, which dedupes
-    repeated rows on the id and carries 10 longs per row instead of the text.
+    Shingles are exploded and hashed in a whole-stage-codegen projection, and
+    slot j is a ``min`` aggregate per id.  Partial aggregation keeps one row of
+    ``num_perm`` longs per id per task before the shuffle, so neither text nor
+    shingles cross the network, and repeated rows of an id fold into the same
+    minimum.
     """
     shingles_fn = shingles_fn or (lambda t: word_shingles(t, 13))
     t = F.col(text_col)
-    sig = signature(shingle_set(t, shingles_fn(t)), num_perm, seed)
-    return (
-        df.filter(t.isNotNull())
-        .select(F.col(id_col).alias(id_col), sig.alias("signature"))
-        .dropDuplicates([id_col])
+    exploded = df.filter(t.isNotNull()).select(
+        F.col(id_col), F.explode(shingle_set(t, shingles_fn(t))).alias("_s")
+    )
+    return min_hash_by_key(exploded.select(id_col, F.xxhash64("_s").alias("_h")), id_col, "_h", num_perm, seed)
+
+
+def slot_coefficients(num_perm: int, seed: int = 1) -> list[tuple[int, int]]:
+    """``(a, b)`` per slot, with ``1 <= a < P`` and ``0 <= b < P`` (P = 2^31 - 1)."""
+    out = []
+    for j, x in enumerate(slot_seeds(2 * num_perm, seed)):
+        if j % 2 == 0:
+            a = (x % (PRIME31 - 1)) + 1
+        else:
+            out.append((a, x % PRIME31))
+    return out
+
+
+def min_hash_by_key(rows: DataFrame, key_col: str, hash_col: str, num_perm: int, seed: int,
+                    out_col: str = "signature") -> DataFrame:
+    """``(key, signature)``: per key and slot j, the minimum over its rows of
+    ``(a_j * h + b_j) mod (2^31 - 1)``, where ``h`` is the 64-bit pre-hash in
+    ``hash_col`` reduced modulo the prime.
+
+    The slots form a universal hash family; the products stay below 2^62, so
+    the arithmetic never overflows.  It is one aggregate with map-side combine,
+    compiled by whole-stage codegen.
+    """
+    h = F.pmod(F.col(hash_col), F.lit(PRIME31))
+    aggs = [
+        F.min(F.pmod(F.lit(a) * F.col("_hr") + F.lit(b), F.lit(PRIME31))).alias(f"_m{j}")
+        for j, (a, b) in enumerate(slot_coefficients(num_perm, seed))
+    ]
+    return rows.select(key_col, h.alias("_hr")).groupBy(key_col).agg(*aggs).select(
+        key_col, F.array(*[F.col(f"_m{j}") for j in range(num_perm)]).alias(out_col)
     )
 
 
@@ -196,6 +230,7 @@ def candidate_pairs(
     reps = g.filter(F.col(id_col) == F.col("rep")).select(F.col("rep").alias("_id"), "signature")
     m = min_agree(num_perm, threshold)
     banded = reps.select("_id", "signature", F.explode(band_keys(F.col("signature"), num_perm, m)).alias("_band"))
+    banded = banded.repartition("_band")  # both join sides reuse this one exchange
     left = banded.select(F.col("_id").alias("a"), F.col("signature").alias("sa"), "_band")
     right = banded.select(F.col("_id").alias("b"), F.col("signature").alias("sb"), "_band")
     cands = (

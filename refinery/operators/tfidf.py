@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from refinery.operators.minhash import MASK32, slot_seeds
+from refinery.operators.minhash import MASK32, min_hash_by_key, slot_seeds
 
 NUM_FEATURES = 1 << 14
 
@@ -83,7 +83,9 @@ def set_signature(s: Column, num_perm: int, seed: int = 7) -> Column:
 
 
 def jaccard(a: Column, b: Column) -> Column:
-    return F.size(F.array_intersect(a, b)).cast("double") / F.size(F.array_union(a, b)).cast("double")
+    """Jaccard similarity of two arrays of distinct values."""
+    inter = F.size(F.array_intersect(a, b)).cast("double")
+    return inter / (F.size(a) + F.size(b) - inter)
 
 
 def similar_set_pairs(
@@ -94,18 +96,23 @@ def similar_set_pairs(
     A pair with similarity J becomes a candidate with probability
     ``1 - (1 - J^rows)^bands`` (above 0.99999 for J >= 0.5 with the defaults).
     """
-    sig = set_signature(F.col("set"), bands * rows, seed)
+    elems = sets.select(id_col, F.explode("set").alias("_x")).select(id_col, F.xxhash64("_x").alias("_h"))
+    sigs = min_hash_by_key(elems, id_col, "_h", bands * rows, seed, "_sig")
     keys = F.array(
         *[F.xxhash64(F.lit(i), *[F.get(F.col("_sig"), i * rows + j) for j in range(rows)]) for i in range(bands)]
     )
-    banded = sets.withColumn("_sig", sig).select(id_col, "set", F.explode(keys).alias("_band"))
-    left = banded.select(F.col(id_col).alias("a"), F.col("set").alias("sa"), "_band")
-    right = banded.select(F.col(id_col).alias("b"), F.col("set").alias("sb"), "_band")
-    cands = (
-        left.join(right, "_band")
+    # Only ids travel through the band self-join; the sets are attached to the
+    # distinct candidate pairs afterwards.
+    banded = sigs.select(id_col, F.explode(keys).alias("_band")).repartition("_band")
+    pairs = (
+        banded.select(F.col(id_col).alias("a"), "_band")
+        .join(banded.select(F.col(id_col).alias("b"), "_band"), "_band")
         .filter(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.first("sa").alias("sa"), F.first("sb").alias("sb"))
+        .select("a", "b")
+        .distinct()
+    )
+    cands = pairs.join(sets.select(F.col(id_col).alias("a"), F.col("set").alias("sa")), "a").join(
+        sets.select(F.col(id_col).alias("b"), F.col("set").alias("sb")), "b"
     )
     return cands.select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard")).filter(
         F.col("jaccard") > min_jaccard

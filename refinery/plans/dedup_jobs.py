@@ -165,6 +165,7 @@ def similar_pairs(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: f
     reps = g.filter(F.col(id_col) == F.col("rep")).select(F.col("rep").alias("_id"), "signature")
     m = minhash.min_agree(num_perm, threshold)
     keyed = reps.select("_id", "signature", F.explode(minhash.subset_keys(F.col("signature"), num_perm, m)).alias("_k"))
+    keyed = keyed.repartition("_k")  # both join sides reuse this one exchange
     left = keyed.select(F.col("_id").alias("a"), F.col("signature").alias("sa"), "_k")
     right = keyed.select(F.col("_id").alias("b"), F.col("signature").alias("sb"), "_k")
     pairs = (

@@ -246,3 +246,32 @@ def test_repeated_phrases_match_python_statement(spark, tables_dir):
     for t in ["a b c d e X a b c d e Y a b c d e", "p q r s t u v w x y z 0 1 M p q r s t u v w x y z 0 1"]:
         got = spark.createDataFrame([(t,)], "t string").select(remove_repeated_phrases_expr("t")).first()[0]
         assert got == py_remove_repeated(t)
+
+
+def _true_shingles(text: str, n: int = 13) -> frozenset:
+    w = re.findall(rf"[^{WS}]+", text)
+    if len(w) < n:
+        return frozenset([text])
+    return frozenset("_".join(w[i:i + n]) for i in range(len(w) - n + 1))
+
+
+def test_minhash_removal_respects_true_similarity(spark, tables_dir):
+    """Documents with no partner at true shingle Jaccard >= 0.3 are almost never
+    removed, and exact copies always are (all but the lowest id)."""
+    docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull()).dropDuplicates(["doc_id"])
+    rows = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    kept = {r.doc_id for r in dedup_jobs.dedup_minhash(docs, "doc_id", "text").collect()}
+    sets = {d: _true_shingles(t) for d, t in rows.items()}
+    ids = sorted(sets)
+    has_close = set()
+    for a, b in combinations(ids, 2):
+        sa, sb = sets[a], sets[b]
+        if len(sa & sb) >= 0.3 * len(sa | sb):
+            has_close.update((a, b))
+    lonely = [d for d in ids if d not in has_close]
+    removed_lonely = [d for d in lonely if d not in kept]
+    assert len(removed_lonely) <= 0.01 * len(lonely)
+    first = {}
+    for d in ids:
+        first.setdefault(rows[d], d)
+    assert all(d not in kept for d in ids if first[rows[d]] != d)
