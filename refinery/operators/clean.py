@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -74,13 +75,37 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
 
 
+@lru_cache(maxsize=None)
+def _nfc_unstable_chars() -> str:
+    """Characters that NFC changes on their own (singletons, compatibility
+    ideographs...), generated from the Unicode database.  Combining marks and
+    conjoining jamo, which change only next to others, are tested separately."""
+    out = []
+    for cp in range(0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        c = chr(cp)
+        if unicodedata.normalize("NFC", c) != c:
+            out.append(c)
+    return "".join(out)
+
+
+def needs_nfc(text) -> Column:
+    """True when NFC could change the text: it holds a combining mark, a
+    conjoining jamo, or a character NFC rewrites.  Checked in the JVM, so only
+    those texts are sent to Python."""
+    t = col_of(text)
+    unstable = F.length(F.translate(t, _nfc_unstable_chars(), "")) != F.length(t)
+    return t.rlike(r"[\p{M}\x{1100}-\x{11FF}\x{A960}-\x{A97F}\x{D7B0}-\x{D7FF}]") | unstable
+
+
 def normalize_unicode_expr(text) -> Column:
     """NFC, then delete conjoining Hangul jamo left uncomposed.
 
-    Pure-ASCII texts are already NFC and skip the Python round trip.
+    Texts that NFC cannot change skip the Python round trip.
     """
     t = col_of(text)
-    needs = F.when(t.rlike(r"[^\x00-\x7f]"), t)
+    needs = F.when(needs_nfc(t), t)
     nfc = F.coalesce(_nfc(needs), t)
     return F.regexp_replace(nfc, scripts.CONJOINING_JAMO, "")
 
