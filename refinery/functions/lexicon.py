@@ -47,11 +47,3 @@ def count_present(text: Column, term_list: list[str]) -> Column:
         return F.when(text.isNotNull(), F.lit(0))
     arr = F.array(*[F.lit(t) for t in term_list])
     return F.when(text.isNotNull(), F.size(F.filter(arr, lambda x: F.instr(text, x) > 0)))
-
-
-def any_present(text: Column, term_list: list[str]) -> Column:
-    """True when any listed term occurs in ``text``."""
-    if not term_list:
-        return F.when(text.isNotNull(), F.lit(False))
-    arr = F.array(*[F.lit(t) for t in term_list])
-    return F.exists(arr, lambda x: F.instr(text, x) > 0)

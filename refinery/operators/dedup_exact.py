@@ -45,15 +45,3 @@ def dedup_exact(
     if copies_col:
         sel.append(F.col(copies_col))
     return out.select(*sel)
-
-
-def first_ids(df: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Lowest id per distinct text: ``(_k1, _k2, _knull, first_id, copies)``.
-
-    Only fixed-width columns travel through the shuffle.
-    """
-    return (
-        with_text_key(df.select(id_col, text_col), text_col)
-        .groupBy(*KEY_COLS)
-        .agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("copies"))
-    )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from refinery.operators.minhash import MASK32, min_hash_by_key, slot_seeds
+from refinery.operators.minhash import min_hash_by_key
 
 NUM_FEATURES = 1 << 14
 
@@ -77,11 +77,6 @@ def weighted_sets(df: DataFrame, id_col: str, tokens_col: str, num_features: int
     return weights.groupBy(id_col).agg(F.array_sort(F.collect_list("bucket")).alias("set"))
 
 
-def set_signature(s: Column, num_perm: int, seed: int = 7) -> Column:
-    seeds = F.array(*[F.lit(x) for x in slot_seeds(num_perm, seed)])
-    return F.transform(seeds, lambda sd: F.array_min(F.transform(s, lambda x: F.pmod(F.xxhash64(sd, x), F.lit(MASK32)))))
-
-
 def jaccard(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays of distinct values."""
     inter = F.size(F.array_intersect(a, b)).cast("double")
