@@ -149,3 +149,43 @@ def test_html_to_prose(spark):
     out = one(spark, page, lambda c: html_to_prose_expr(c, ["Vunan lido"]))
     assert out == "First real sentence here. Read this at now. Second sentence, with & entity. Plus more text"
     assert one(spark, "plain text, no tags", lambda c: html_to_prose_expr(c, [])) == "plain text, no tags"
+
+
+def test_vote_rules(spark):
+    from refinery.operators.language import vote_expr
+
+    rows = [
+        (["es"] * 5 + ["fr"] * 4 + ["it"], [0.99] * 10, "es fr"),
+        (["es"] * 10, [0.99] * 5 + [0.5] * 5, ""),
+        (["fr", "es"], [0.9, 0.9], "es fr"),  # a tie goes to the smaller code
+        ([], [], ""),
+    ]
+    df = spark.createDataFrame([(a, b) for a, b, _ in rows], "l array<string>, s array<double>")
+    got = [r[0] for r in df.select(vote_expr(F.col("l"), F.col("s"))).collect()]
+    assert got == [e for _, _, e in rows]
+
+
+def test_word_shingles(spark):
+    from refinery.operators.minhash import word_shingles
+
+    assert one(spark, "a b c", lambda c: word_shingles(c, 2)) == ["a_b", "b_c"]
+    assert one(spark, "a", lambda c: word_shingles(c, 2)) == []
+
+
+def test_romance_phone_is_masked_as_phone(spark):
+    from refinery.operators import pii
+
+    out = spark.createDataFrame([("tel +34612345678 hoy",)], "t string").select(
+        pii.mask("t", pii.ROMANCE_RULES).alias("m")
+    ).first().m
+    assert out.n_tel == 1 and out.n_acc == 0 and out.text.startswith("tel <|tel_start|>+")
+
+
+def test_email_before_url(spark):
+    from refinery.operators import pii
+
+    # Invented address for the test.
+    out = spark.createDataFrame([("write to Ann.Lee@Mail.example.org today",)], "t string").select(
+        pii.mask("t", pii.EMAIL_URL_RULES).alias("m")
+    ).first().m
+    assert (out.n_email, out.n_url) == (1, 0)
