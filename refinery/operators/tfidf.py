@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from refinery.operators.minhash import min_hash_by_key
+from refinery.functions.frames import barrier
 
 NUM_FEATURES = 1 << 14
 
@@ -109,6 +110,8 @@ def similar_set_pairs(
     cands = pairs.join(sets.select(F.col(id_col).alias("a"), F.col("set").alias("sa")), "a").join(
         sets.select(F.col(id_col).alias("b"), F.col("set").alias("sb")), "b"
     )
-    return cands.select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard")).filter(
-        F.col("jaccard") > min_jaccard
-    )
+    # Jaccard is at most min(|A|, |B|) / max(|A|, |B|): a cheap exact pre-filter.
+    na, nb = F.size("sa"), F.size("sb")
+    cands = cands.filter(F.least(na, nb) > F.lit(min_jaccard) * F.greatest(na, nb))
+    scored = barrier(cands.select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard")))
+    return scored.filter(F.col("jaccard") > min_jaccard)
