@@ -57,17 +57,17 @@ def judge_mean_word_length(text, lo: float = 3, hi: float = 10) -> Judgement:
 
 
 # A whole word holding '#', '...' or an ellipsis character (counted once).
-_SYMBOL_WORD = rf"(?<!{NOT_WS}){NOT_WS}*?(?:#|\.\.\.|…){NOT_WS}*"
+SYMBOL_WORD = rf"(?<!{NOT_WS}){NOT_WS}*?(?:#|\.\.\.|…){NOT_WS}*"
 
 
 def judge_symbol_ratio(text, max_ratio: float = 0.1) -> Judgement:
     t = col_of(text)
-    ratio = count_matches(t, _SYMBOL_WORD).cast("double") / (n_words(t).cast("double") + F.lit(EPS))
+    ratio = count_matches(t, SYMBOL_WORD).cast("double") / (n_words(t).cast("double") + F.lit(EPS))
     return {"symbol_ratio": ratio, "keep": _keep(ratio <= max_ratio)}
 
 
-_BULLET_LINE = rf"(?:\A|(?<=\n)){_LINE_WS}*[{BULLETS}]"
-_ELLIPSIS_LINE = rf"(?:\.\.\.|…){_LINE_WS}*(?=\n|\z)"
+BULLET_LINE = rf"(?:\A|(?<=\n)){_LINE_WS}*[{BULLETS}]"
+ELLIPSIS_LINE = rf"(?:\.\.\.|…){_LINE_WS}*(?=\n|\z)"
 
 
 def judge_bullet_ellipsis(text, max_bullet: float = 0.9, max_ellipsis: float = 0.3) -> Judgement:
@@ -75,8 +75,8 @@ def judge_bullet_ellipsis(text, max_bullet: float = 0.9, max_ellipsis: float = 0
     bullet or end with an ellipsis."""
     s = strip(col_of(text))
     lines = (count_chars(s, r"\n") + 1).cast("double")
-    bullet = count_matches(s, _BULLET_LINE).cast("double") / lines
-    ellipsis = count_matches(s, _ELLIPSIS_LINE).cast("double") / lines
+    bullet = count_matches(s, BULLET_LINE).cast("double") / lines
+    ellipsis = count_matches(s, ELLIPSIS_LINE).cast("double") / lines
     return {
         "bullet_ratio": bullet,
         "ellipsis_ratio": ellipsis,

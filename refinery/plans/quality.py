@@ -11,30 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.functions.frames import barrier
+from refinery.functions.text import EPS, HSPACE, NOT_WS, count_chars, count_matches, n_words, strip
 from refinery.operators import filters
-from refinery.operators.clean import normalize_whitespace_expr
 from refinery.operators.dedup_exact import KEY_COLS, with_text_key
 from refinery.sources import tables
 
 
-def basic_gate_keep(text_col: str = "text"):
-    """Keep condition of the basic gate (false for null text)."""
-    t = F.col(text_col)
-    conds = [
-        filters.judge_length(t)["keep"],
-        filters.judge_mean_word_length(t, 3, 10)["keep"],
-        filters.judge_symbol_ratio(t, 0.1)["keep"],
-        filters.judge_bullet_ellipsis(t, 0.9, 0.3)["keep"],
-    ]
-    keep = t.isNotNull()
-    for c in conds:
-        keep = keep & c
-    return keep
-
-
 def basic_gate(df: DataFrame, text_col: str = "text") -> DataFrame:
-    """Rows passing the basic gate, with ``text_col`` whitespace-normalised."""
-    return df.filter(basic_gate_keep(text_col)).withColumn(text_col, normalize_whitespace_expr(text_col))
+    """Rows passing the basic gate, with ``text_col`` whitespace-normalised.
+
+    The shared measures (stripped text, word count) are computed once in a
+    projection and the rows pass a generator barrier before the filter, so
+    Catalyst cannot inline them back into the condition and evaluate them
+    twice.
+    """
+    cols = df.columns
+    t = F.col(text_col)
+    s = F.col("_s")
+    measured = barrier(
+        df.filter(t.isNotNull()).select(
+            *cols, strip(t).alias("_s"), n_words(t).alias("_nw"), count_chars(t, NOT_WS).alias("_nn")
+        )
+    )
+    nw = F.col("_nw").cast("double")
+    lines = (count_chars(s, r"\n") + 1).cast("double")
+    keep = (
+        F.length(s).between(50, 100_000)
+        & (F.col("_nw") > 0)
+        & (F.col("_nn").cast("double") / nw).between(3, 10)
+        & (count_matches(t, filters.SYMBOL_WORD).cast("double") / (nw + F.lit(EPS)) <= 0.1)
+        & (count_matches(s, filters.BULLET_LINE).cast("double") / lines <= 0.9)
+        & (count_matches(s, filters.ELLIPSIS_LINE).cast("double") / lines <= 0.3)
+    )
+    out = measured.filter(keep).withColumn(text_col, F.regexp_replace(s, f"{HSPACE}+", " "))
+    return out.select(*cols)
 
 
 def corpus_inventory_of(docs: DataFrame) -> DataFrame:

@@ -38,10 +38,19 @@ from refinery.sources.schemas import CRAWL_SCHEMA, WEB_SCHEMA
 
 
 def keep_all(df: DataFrame, conds: list[Column]) -> DataFrame:
+    """Rows passing every condition.
+
+    The conditions are evaluated together in one projection, where Spark's
+    code generation shares their common parts (the stripped text, the word
+    count), and the filter sits behind a barrier so it cannot be folded back.
+    """
+    cols = df.columns
+    flags = [F.coalesce(c, F.lit(False)).alias(f"_k{i}") for i, c in enumerate(conds)]
+    judged = barrier(df.select(*cols, *flags))
     cond = F.lit(True)
-    for c in conds:
-        cond = cond & c
-    return df.filter(cond)
+    for i in range(len(conds)):
+        cond = cond & F.col(f"_k{i}")
+    return judged.filter(cond).select(*cols)
 
 
 def rewrite(df: DataFrame, text_col: str, fn: Callable[[Column], Column]) -> DataFrame:
