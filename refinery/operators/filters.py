@@ -3,7 +3,8 @@
 Each filter has a *judge* that returns its measures and a ``keep`` flag as
 Columns, so a user can see why a document was dropped, and a DataFrame-level
 ``filter_*`` that keeps the passing rows.  All of them are plain Spark
-expressions (mostly ``regexp_count``), evaluated per row with no shuffle.
+expressions (regex replacements and counts, ``translate``, lengths), evaluated
+per row with no shuffle.
 
 Null text never passes: its measures are null (or 0 for counts) and ``keep`` is
 false.

@@ -75,7 +75,9 @@ def shingle_set(text, shingles: Column) -> Column:
 
 
 def signature(shingles: Column, num_perm: int = 10, seed: int = 1) -> Column:
-    """``num_perm`` min-hash values in [0, 2^32) of a (non-empty) shingle array."""
+    """``num_perm`` min-hash values in [0, 2^32) of a (non-empty) shingle array,
+    as a per-row Column (for streams or single rows; ``signatures`` is the
+    faster batch form and uses a different hash family)."""
     seeds = F.array(*[F.lit(s) for s in slot_seeds(num_perm, seed)])
 
     def body(hs: Column) -> Column:
