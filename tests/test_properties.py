@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from itertools import combinations
 
+import regex
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -132,7 +134,7 @@ def test_identical_texts_dedup_to_lowest_id(spark):
 def _py_mask_kinds(text: str, rules) -> list[tuple[str | None, str]]:
     segs = [(None, text)]
     for rule in rules:
-        rx = re.compile(rule.pattern)
+        rx = regex.compile(rule.pattern)
         nxt = []
         for k, v in segs:
             if k is not None:
