@@ -224,7 +224,9 @@ def _phrase_pass(w: Column, n_min: int = 3, n_max: int = 13) -> Column:
                 lambda i: ((i > j) & (j >= i - F.get(h, i) + 3)) | ((i < j) & (j <= i + F.get(h, i) - 3)),
             ),
         )
-        return let(marked, lambda mk: F.filter(w, lambda _x, j: ~F.get(mk, j)))
+        dropped = let(marked, lambda mk: F.filter(w, lambda _x, j: ~F.get(mk, j)))
+        # Most documents have no hit at all: skip the marking pass for them.
+        return F.when(F.exists(h, lambda x: x > 3), dropped).otherwise(w)
 
     return let(_hit_lengths(w, n_min, n_max), body)
 
