@@ -35,7 +35,7 @@ def drop_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return df.join(side, id_col, "left_anti")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_output: int) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_output: int) -> DataFrame:
     out = new_work_dir(spark, name)
     write_jsonl(df, out, n_output)
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(out)
@@ -49,7 +49,7 @@ def dedup_exact_corpus(spark: SparkSession, tables_dir: str, n_output: int = 4)
     with ``copies``; written as JSON-lines shards and read back."""
     out = dedup_exact(tables.crawl_docs(spark, tables_dir), "text", "doc_id", "copies")
     schema = crawl_schema().add("copies", "long")
-    return _write_and_read(spark, out, "dedup_exact_corpus", schema, n_output)
+    return write_and_read(spark, out, "dedup_exact_corpus", schema, n_output)
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def dedup_minhash_corpus(spark: SparkSession, tables_dir: str, n_output: int = 4
     """13-word shingles, 10 slots, drop on 8 equal slots with a lower doc_id;
     written as JSON-lines shards and read back."""
     out = dedup_minhash(tables.crawl_docs(spark, tables_dir), "doc_id", "text")
-    return _write_and_read(spark, out, "dedup_minhash_corpus", CRAWL_SCHEMA, n_output)
+    return write_and_read(spark, out, "dedup_minhash_corpus", CRAWL_SCHEMA, n_output)
 
 
 def dedup_minhash_char_ja(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
@@ -210,7 +210,7 @@ def dedup_minhash_char_ja(spark: SparkSession, tables_dir: str, n_output: int =
     out = dedup_minhash(
         df, "rec_id", "content", lambda t: minhash.char_shingles(t, 32), match_text=F.length("content") > 0
     )
-    return _write_and_read(spark, out, "dedup_minhash_char_ja", WEB_SCHEMA, n_output)
+    return write_and_read(spark, out, "dedup_minhash_char_ja", WEB_SCHEMA, n_output)
 
 
 def near_duplicate_rate_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def commit_folder(spark: SparkSession, df: DataFrame, path: str, fmt: str = "par
         raise RuntimeError(f"could not commit {path}")
 
 
-def _list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     if not exists(spark, path):
         return []
     fs, p = _fs(spark, path)
@@ -112,7 +112,7 @@ def refine_shards(spark: SparkSession, docs: DataFrame, out_dir: str, stop_after
     output as an uninterrupted run.  ``stop_after`` stops after that many
     shards (to exercise restarts).
     """
-    done = {int(n.split("=")[1]) for n in _list_dirs(spark, f"{out_dir}/ledger", "part=")}
+    done = {int(n.split("=")[1]) for n in list_dirs(spark, f"{out_dir}/ledger", "part=")}
     processed = 0
     for shard in _shards(docs):
         if shard in done:
@@ -168,7 +168,7 @@ def upsert_batches(spark: SparkSession, docs: DataFrame, table_dir: str, shards:
     per url, so re-applying a batch or reordering batches gives the same table.
     """
     for shard in shards if shards is not None else _shards(docs):
-        versions = _list_dirs(spark, table_dir, "v=")
+        versions = list_dirs(spark, table_dir, "v=")
         batch = docs.filter(F.col("shard") == shard).select(*UPSERT_COLS)
         if versions:
             current = spark.read.parquet(f"{table_dir}/{versions[-1]}")
@@ -178,7 +178,7 @@ def upsert_batches(spark: SparkSession, docs: DataFrame, table_dir: str, shards:
             merged = latest_by_url(batch)
             nxt = 0
         commit_folder(spark, merged, f"{table_dir}/v={nxt:08d}")
-    versions = _list_dirs(spark, table_dir, "v=")
+    versions = list_dirs(spark, table_dir, "v=")
     return spark.read.parquet(f"{table_dir}/{versions[-1]}")
 
 
@@ -199,13 +199,13 @@ def dedup_against_seen(spark: SparkSession, docs: DataFrame, state_dir: str) ->
     ``state_dir/seen/part=N``.  A committed batch is never redone, so a re-run
     emits nothing twice.  Returns all emitted rows with their batch.
     """
-    done = {int(n.split("=")[1]) for n in _list_dirs(spark, f"{state_dir}/seen", "part=")}
+    done = {int(n.split("=")[1]) for n in list_dirs(spark, f"{state_dir}/seen", "part=")}
     for shard in _shards(docs):
         if shard in done:
             continue
         batch = with_text_key(docs.filter((F.col("shard") == shard) & F.col("text").isNotNull()))
         firsts = batch.groupBy(*KEY_COLS).agg(F.min("doc_id").alias("doc_id"))
-        if _list_dirs(spark, f"{state_dir}/seen", "part="):
+        if list_dirs(spark, f"{state_dir}/seen", "part="):
             seen = spark.read.parquet(f"{state_dir}/seen")
             firsts = firsts.join(seen.select(*KEY_COLS), KEY_COLS, "left_anti")
         emitted = (

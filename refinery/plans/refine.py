@@ -31,7 +31,7 @@ from refinery.operators.clean import (
     remove_repeated_phrases_expr,
     strip_boilerplate_expr,
 )
-from refinery.plans.dedup_jobs import _write_and_read
+from refinery.plans.dedup_jobs import write_and_read
 from refinery.plans.layout import barrier
 from refinery.sources import tables
 from refinery.sources.schemas import CRAWL_SCHEMA, WEB_SCHEMA
@@ -183,7 +183,7 @@ def refine_indonesian_df(df: DataFrame, lexicon: DataFrame, text_col: str = "tex
 def _crawl_job(spark, tables_dir, fn, name, n_output=4) -> DataFrame:
     docs = tables.crawl_docs(spark, tables_dir)
     out = fn(docs, tables.lexicon_terms(spark, tables_dir))
-    return _write_and_read(spark, out, name, CRAWL_SCHEMA, n_output)
+    return write_and_read(spark, out, name, CRAWL_SCHEMA, n_output)
 
 
 def refine_korean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +209,7 @@ def refine_indonesian(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refine_japanese(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
     docs = tables.web_records(spark, tables_dir)
     out = refine_japanese_df(docs, tables.lexicon_terms(spark, tables_dir), "content")
-    return _write_and_read(spark, out, "refine_japanese", WEB_SCHEMA, n_output)
+    return write_and_read(spark, out, "refine_japanese", WEB_SCHEMA, n_output)
 
 
 JOBS_BY_LANG: dict[str, Callable[[DataFrame, DataFrame, str], DataFrame]] = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import sample
-from refinery.plans.dedup_jobs import _write_and_read
+from refinery.plans.dedup_jobs import write_and_read
 from refinery.sources import tables
 from refinery.sources.schemas import CRAWL_SCHEMA
 
@@ -19,7 +19,7 @@ def sample_corpus(spark: SparkSession, tables_dir: str, shards: list[int] | None
     if shards is not None:
         df = df.filter(F.col("shard").isin(list(shards)))
     out = sample.sample_by_id(df, ratio, seed, "doc_id")
-    return _write_and_read(spark, out, "sample_corpus", CRAWL_SCHEMA, n_output)
+    return write_and_read(spark, out, "sample_corpus", CRAWL_SCHEMA, n_output)
 
 
 def sample_documents(spark: SparkSession, tables_dir: str, ratio: float = 0.1, seed: int = 1234) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators import split, tfidf
-from refinery.plans.dedup_jobs import _write_and_read, drop_ids
+from refinery.plans.dedup_jobs import write_and_read, drop_ids
 from refinery.sources import tables
 from refinery.sources.schemas import WEB_SCHEMA
 
@@ -55,4 +55,4 @@ def dedup_token_sets(spark: SparkSession, tables_dir: str, n_output: int = 4) ->
     rows = tables.web_records(spark, tables_dir).dropDuplicates(["rec_id"])
     losers = lower_members(_sets(spark, tables_dir), "rec_id", 0.1)
     out = drop_ids(rows, losers, "rec_id")
-    return _write_and_read(spark, out, "dedup_token_sets", WEB_SCHEMA, n_output)
+    return write_and_read(spark, out, "dedup_token_sets", WEB_SCHEMA, n_output)

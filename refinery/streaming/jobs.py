@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import normalize_hint
 from refinery.operators.dedup_exact import with_text_key
-from refinery.plans.incremental import _list_dirs, commit_folder, exists, latest_by_url
+from refinery.plans.incremental import list_dirs, commit_folder, exists, latest_by_url
 from refinery.plans.quality import basic_gate
 from refinery.sources.workspace import new_work_dir
 
@@ -117,7 +117,7 @@ def run_language_counts(spark: SparkSession, stream: DataFrame, out_dir: str) ->
         .start()
     )
     _run(q)
-    latest = _list_dirs(spark, f"{out_dir}/result", "b=")[-1]
+    latest = list_dirs(spark, f"{out_dir}/result", "b=")[-1]
     return spark.read.parquet(f"{out_dir}/result/{latest}")
 
 
@@ -132,7 +132,7 @@ def run_upsert_by_url(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
         if exists(spark, path):
             return
         rows = batch.select("url", "doc_id", "source", "lang_hint", "text", "crawl_ts")
-        earlier = [v for v in _list_dirs(spark, table, "v=") if v < f"v={batch_id:012d}"]
+        earlier = [v for v in list_dirs(spark, table, "v=") if v < f"v={batch_id:012d}"]
         if earlier:
             rows = spark.read.parquet(f"{table}/{earlier[-1]}").unionByName(rows)
         commit_folder(spark, latest_by_url(rows), path)
@@ -144,7 +144,7 @@ def run_upsert_by_url(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
         .start()
     )
     _run(q)
-    latest = _list_dirs(spark, table, "v=")[-1]
+    latest = list_dirs(spark, table, "v=")[-1]
     return spark.read.parquet(f"{table}/{latest}").select("url", "doc_id", "source", "text", "crawl_ts")
 
 
