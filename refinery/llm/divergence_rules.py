@@ -24,7 +24,7 @@ COMMON_WORDS = ["the", "of", "and", "to", "is", "that", "der", "die", "und", "da
 # Capitals, digits, ASCII punctuation of prose, other ASCII symbols, blanks; all else counts as letters.
 CHARACTER_CLASSES = [r"\p{Lu}", "0-9", r".,;:'\"()?\-", r"!#$%&*+/<=>@\[\\\]^_`{|}~", BLANK]
 MIN_WORDS_COMPARED = 50
-MAX_CHARACTER_DISTANCE = 0.25
+MAX_CHARACTER_DISTANCE = 0.19
 MAX_WORD_DISTANCE = 0.6
 MIN_LANGUAGE_SHARE = 0.01
 
@@ -96,14 +96,16 @@ def distance(p: Column, q: Column) -> Column:
 
 
 def language_references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Both distributions for each language that holds at least ``MIN_LANGUAGE_SHARE`` of the words.
+    """Typical distributions for each language that holds at least ``MIN_LANGUAGE_SHARE`` of the texts.
 
-    At most ``1 / MIN_LANGUAGE_SHARE`` short rows reach the driver, however many languages are declared.
+    Each bin takes its median share over the texts long enough to compare, so junk does not shift it. At most
+    ``1 / MIN_LANGUAGE_SHARE`` short rows reach the driver, however many languages are declared.
     """
-    totals = lambda c, n: F.array(*[F.sum(F.get(c, F.lit(i)).cast("double")) for i in range(n)]).alias(c)
-    by_lang = measured.groupBy("_lang").agg(F.sum("n_words").alias("n"), totals("characters", len(CHARACTER_CLASSES) + 1), totals("words", len(COMMON_WORDS) + 1))
-    every = measured.agg(F.sum("n_words")).first()[0] or 0
-    kept = by_lang.where(F.col("_lang").isNotNull() & (F.col("n") > 0) & (F.col("n") >= every * MIN_LANGUAGE_SHARE))
+    typical = lambda c, n: F.array(*[F.percentile_approx(F.get(c, F.lit(i)), 0.5) for i in range(n)]).alias(c)
+    long_enough = measured.where(F.col("n_words") >= MIN_WORDS_COMPARED)
+    shared = long_enough.select("_lang", shares(F.col("characters")).alias("characters"), shares(F.col("words")).alias("words"))
+    by_lang = shared.groupBy("_lang").agg(F.count("*").alias("n"), typical("characters", len(CHARACTER_CLASSES) + 1), typical("words", len(COMMON_WORDS) + 1))
+    kept = by_lang.where(F.col("_lang").isNotNull() & (F.col("n") >= long_enough.count() * MIN_LANGUAGE_SHARE))
     return [(r[0], r[1]) for r in kept.select(shares(F.col("characters")), shares(F.col("words"))).collect()]
 
 
