@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.frames import barrier
 from refinery.functions.text import let
-from refinery.llm.inputs import documents
-from refinery.sources.workspace import cut_lineage
+from refinery.llm.inputs import documents, saved
 
 BLANK = r" \t-\r"
 WINDOW = 8
@@ -115,7 +114,7 @@ def judge_prose(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
     Texts without words, null ones included, fail the base rules. Repeated rows give repeated
     results, an empty table an empty one. Without declared languages only the base rules apply.
     """
-    measured = cut_lineage(measures(df, id_col, text_col))
+    measured = saved(measures(df, id_col, text_col), "prose-measures")
     references = language_references(measured)
 
     def nearest(column: str, k: int) -> Column:

@@ -9,6 +9,7 @@ import types
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.sources.tables import table_path
+from refinery.sources.workspace import new_work_dir
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +29,14 @@ def worker_cache() -> dict:
     """
     holder = sys.modules.setdefault("_refinery_worker_cache", types.ModuleType("_refinery_worker_cache"))
     return holder.__dict__.setdefault("values", {})
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat the work nor depend on the executors that did it. The files stay,
+    as the result may be read at any time; clear the checkpoint folder as for any other job.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
