@@ -23,15 +23,19 @@ from refinery.llm.inputs import documents, saved, tokenizer_file, worker_cache
 
 DIMENSIONS, BITS = 3, 10
 END_ID = 1
-MAX_CACHED_WORDS = 1 << 20
+# About 150 bytes each, so some 300 MB in a Python worker.
+MAX_CACHED_WORDS = 1 << 21
 BLANKS = re.compile(r"[ \t\n\r]+")
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # blanks to Python, characters to the tokenizer
+LATIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?%$&#*|)(-]*)")
 
 
 class WordIds(dict):
     """Token ids of words, as bytes; a word is what lies between blanks.
 
-    The tokenizer drops white space and never joins characters across it, so the ids of a text
-    are those of its words in order.
+    The tokenizer drops white space and never joins characters across it, nor letters with signs,
+    so the ids of a text are those of its words in order. Lower-case words of Latin letters go
+    straight to the merge table, all others through the whole tokenizer.
     """
 
     def __init__(self, model: str):
@@ -44,9 +48,18 @@ class WordIds(dict):
         self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.end = np.array([END_ID], self.kind).tobytes()
         self.places = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype(np.float32)
+        # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = iter(range(256, 512))
+        self.letters = [chr(b if b in shown else next(hidden)) for b in range(256)]
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+        parts = LATIN.fullmatch(word)
+        if parts and (parts[2] or word != word.lower()):
+            ids = self[parts[1].lower()] + (self[parts[2]] if parts[2] else b"")
+        else:
+            found = [t.id for t in self.tokenizer.model.tokenize("".join([self.letters[b] for b in word.encode()]))] if parts else self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = np.array(found, self.kind).tobytes()
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
         self[word] = ids
@@ -54,7 +67,9 @@ class WordIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text and the end id."""
-        return b"".join(map(self.__getitem__, BLANKS.split(text or ""))) + self.end
+        text = text or ""
+        words = BLANKS.split(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join(map(self.__getitem__, words)) + self.end
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
