@@ -14,6 +14,7 @@ trees above, and its parts are searched instead.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,6 +79,20 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
         yield np.unique(out)
 
 
+def with_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Slices of batches with some megabytes of text each, and the shingle sets of their second column."""
+    for b in batches:
+        length = np.cumsum([len(t or "") for t in b.column(1).to_pylist()]) // BATCH_BYTES
+        for rows in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(length)) + 1):
+            if len(rows):
+                part = b.slice(rows[0], len(rows))
+                yield part, list(shingle_sets(part.column(1).to_pylist(), words))
+
+
+def digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
     """The least hash in each of ``TOKENS`` ranges; an empty range borrows from another one."""
     bits = TOKENS.bit_length() - 1
@@ -237,18 +252,25 @@ def find_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     kind = texts.schema["id"].dataType.simpleString()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from hashlib import blake2b
-
-        for b in batches:
-            length = np.cumsum([len(t or "") for t in b.column(1).to_pylist()]) // BATCH_BYTES
-            for rows in np.split(np.arange(b.num_rows), np.flatnonzero(np.diff(length)) + 1):
-                if len(rows):
-                    part = b.slice(rows[0], len(rows))
-                    sets = list(shingle_sets(part.column(1).to_pylist(), words))
-                    columns = [[len(x) for x in sets], [blake2b(x.tobytes(), digest_size=16).digest() for x in sets], [minwise_tokens(x).tobytes() if len(x) else None for x in sets], [x.tobytes() for x in sets]]
-                    yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["id", "size", "same", "tokens", "shingles"])
-
-    every = saved(texts.mapInArrow(read, f"id {kind}, size long, same binary, tokens binary, shingles binary"), "shingles")
+        for part, sets in with_sets(batches, words):
+            columns = [[len(x) for x in sets], [digest(x) for x in sets], [minwise_tokens(x).tobytes() if len(x) else None for x in sets]]
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, columns, (pa.int64(), pa.binary(), pa.binary()))], ["id", "size", "same", "tokens"])
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Full sets; rows come in the order of their ids, so repeated ones are dropped on the way."""
+        last, seen = None, set()
+        for part, sets in with_sets(batches, words):
+            keep = []
+            for row, (own, x) in enumerate(zip(part.column(0).to_pylist(), sets, strict=True)):
+                if own != last:
+                    last, seen = own, set()
+                if len(x) and (name := digest(x)) not in seen:
+                    seen.add(name)
+                    keep.append(row)
+            at = pa.array(keep, pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(2).take(at), pa.array([sets[i].tobytes() for i in keep], pa.binary())], ["id", "nodes", "shingles"])
+
+    every = saved(texts.mapInArrow(read, f"id {kind}, size long, same binary, tokens binary"), "tokens")
     linked = every.where("size > 0 AND id IS NOT NULL")
     first = linked.groupBy("same").agg(F.min("id").alias("first"))
     single = linked.join(first.select(F.col("first").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"])
@@ -269,8 +291,10 @@ def find_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     if not large.isEmpty():
         parts, still = descend(large.select("node", "id", "size", "tokens"), similarity, 12, MAX_MEMBERS, MAX_SHINGLES)
         searched = searched.union(parts).union(blocks(still, heads))
-    sets = every.select("id", "size", "same", "shingles").join(first.select(F.col("first").alias("id"), "same"), ["id", "same"]).dropDuplicates(["id", "same"])
-    links = by_group(searched.join(sets, "id").select("node", "id", "shingles"), lambda b: exact_links(b, percent), kind)
+    # Texts outside all groups, which are most of a corpus, have no set to move.
+    nodes = searched.groupBy("id").agg(F.collect_set("node").alias("nodes"))
+    sets = texts.join(nodes, "id").select("id", "text", "nodes").mapInArrow(spell_out, f"id {kind}, nodes array<long>, shingles binary")
+    links = by_group(sets.select(F.explode("nodes").alias("node"), "id", "shingles"), lambda b: exact_links(b, percent), kind)
     # One id may have come with several texts.
     again = linked.join(first, "same").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     roots = connected_components(links.union(again))
