@@ -2,19 +2,18 @@
 
 A lexicon is a small parameter table ``(term_id, lang, kind, term)``.  The
 terms of one kind are turned into an array literal that every executor
-evaluates locally, so filtering a corpus needs no join and no shuffle.  The
-list must stay small: its size is checked before it is used.
+evaluates locally, so filtering a corpus needs no join and no shuffle.  Its size
+is that of the list, whatever the corpus.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_TERMS = 50_000
-
 
 def terms(
     lexicon: DataFrame,
@@ -35,15 +34,13 @@ def terms(
             cond = cond | F.col("lang").isNull()
         q = q.filter(cond)
     q = q.filter(F.col("term").isNotNull() & (F.col("term") != "")).select("term").distinct()
-    rows = q.limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"lexicon '{kind}' holds more than {MAX_TERMS} terms")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in q.collect())
 
 
 def count_present(text: Column, term_list: list[str]) -> Column:
     """Number of listed terms that occur in ``text`` as substrings (int)."""
     if not term_list:
         return F.when(text.isNotNull(), F.lit(0))
-    arr = F.array(*[F.lit(t) for t in term_list])
+    # One constant, however many terms there are.
+    arr = F.from_json(F.lit(json.dumps(term_list)), "array<string>")
     return F.when(text.isNotNull(), F.size(F.filter(arr, lambda x: F.instr(text, x) > 0)))

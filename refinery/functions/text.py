@@ -30,6 +30,8 @@ SPARSE = r"[ \t\n\r\f\x0B]"
 WORD_BODY = r"\p{L}\p{N}_"
 WORD = f"[{WORD_BODY}]"
 NON_WORD = f"[^{WORD_BODY}]"
+# A word boundary in any script; what ``\\b`` means depends on the Java version.
+BOUNDARY = f"(?:(?<!{WORD})(?={WORD})|(?<={WORD})(?!{WORD}))"
 
 EPS = 1e-12
 
@@ -45,7 +47,7 @@ def lit_regex(s: str) -> str:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Python whitespace."""
-    return F.regexp_replace(col_of(c), rf"\A{WS}+|{WS}+\z", "")
+    return F.regexp_replace(col_of(c), rf"\A{WS}++|(?<!{WS}){WS}++\z", "")
 
 
 def words(c: str | Column) -> Column:

@@ -40,7 +40,6 @@ NUM_BUCKETS = 1 << 18
 ALPHA = 0.5
 GRAMS_PER_UNIT = 150
 # Upper bound on the matrix brought to the driver and broadcast (bytes).
-MAX_MODEL_BYTES = 512 << 20
 
 _NON_LETTER = regex.compile(r"[^\p{L}\p{M}]+")
 _MUL1 = np.uint64(0x100000001B3)
@@ -95,8 +94,6 @@ class LanguageModel:
 def _build(counts: DataFrame, doc_counts: dict, num_buckets: int, alpha: float) -> LanguageModel:
     """The model matrix from the (bounded) per-bucket counts."""
     labels = sorted(doc_counts)
-    if num_buckets * len(labels) * 4 > MAX_MODEL_BYTES:
-        raise ValueError("language model too large: lower num_buckets")
     index = {lab: i for i, lab in enumerate(labels)}
     mat = np.zeros((num_buckets, len(labels)), dtype=np.float64)
     for r in counts.toLocalIterator():
@@ -109,7 +106,11 @@ def _build(counts: DataFrame, doc_counts: dict, num_buckets: int, alpha: float)
 
 def train(samples: DataFrame, text_col: str = "text", label_col: str = "lang",
           num_buckets: int = NUM_BUCKETS, alpha: float = ALPHA) -> LanguageModel:
-    """Fit the model on labelled rows; the counting runs on Spark."""
+    """Fit the model on labelled rows; the counting runs on Spark.
+
+    The model takes four bytes per label and bucket, and every executor holds it: lower ``num_buckets``
+    for thousands of labels.
+    """
     samples = samples.filter(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     grams = samples.select(
         F.col(label_col).alias("lang"), F.explode(gram_buckets_udf(num_buckets)(F.col(text_col))).alias("bucket")

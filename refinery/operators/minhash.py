@@ -2,7 +2,7 @@
 
 * ``word_shingles`` / ``char_shingles``: n-gram windows of a text.
 * ``signatures``: k seeded min-hashes of each document's shingle set.  Slot j
-  is ``min over shingles s of (a_j * xxhash64(s) + b_j) mod (2^31 - 1)``; two
+  is the least hash of a shingle, by a hash function of its own for each slot; two
   documents agree in a slot with probability (close to) the Jaccard similarity
   of their shingle sets.  Computed as an explode and ``min`` aggregates.
 * ``subset_keys``: for "at least m of k slots agree" the pair must share one of
@@ -147,33 +147,42 @@ def signatures(
     return min_hash_by_key(exploded.select(id_col, F.xxhash64("_s").alias("_h")), id_col, "_h", num_perm, seed)
 
 
-def slot_coefficients(num_perm: int, seed: int = 1) -> list[tuple[int, int]]:
-    """``(a, b)`` per slot, with ``1 <= a < P`` and ``0 <= b < P`` (P = 2^31 - 1)."""
-    out = []
-    for j, x in enumerate(slot_seeds(2 * num_perm, seed)):
-        if j % 2 == 0:
-            a = (x % (PRIME31 - 1)) + 1
-        else:
-            out.append((a, x % PRIME31))
-    return out
+def slot_coefficients(num_perm: int, seed: int = 1) -> list[tuple[int, int, int]]:
+    """``(a, b, c)`` per slot, with ``1 <= a, b < P`` and ``0 <= c < P`` (P = 2^31 - 1)."""
+    x = slot_seeds(3 * num_perm, seed)
+    return [
+        (a % (PRIME31 - 1) + 1, b % (PRIME31 - 1) + 1, c % PRIME31)
+        for a, b, c in zip(x[::3], x[1::3], x[2::3], strict=True)
+    ]
+
+
+def slot_value(high: Column, low: Column, a: int, b: int, c: int) -> Column:
+    """The hash of one slot from both 31-bit parts of a shingle's hash."""
+    return F.pmod(F.lit(a) * high + F.lit(b) * low + F.lit(c), F.lit(PRIME31))
+
+
+def hash_parts(h: Column) -> tuple[Column, Column]:
+    """The upper and the lower 31 bits of a 64-bit hash."""
+    return F.shiftrightunsigned(h, 33), h.bitwiseAND(F.lit(PRIME31))
 
 
 def min_hash_by_key(rows: DataFrame, key_col: str, hash_col: str, num_perm: int, seed: int,
                     out_col: str = "signature") -> DataFrame:
     """``(key, signature)``: per key and slot j, the minimum over its rows of
-    ``(a_j * h + b_j) mod (2^31 - 1)``, where ``h`` is the 64-bit pre-hash in
-    ``hash_col`` reduced modulo the prime.
+    ``(a_j * high + b_j * low + c_j) mod (2^31 - 1)``, where ``high`` and ``low``
+    are 31-bit parts of the 64-bit hash in ``hash_col``.
 
-    The slots form a universal hash family; the products stay below 2^62, so
-    the arithmetic never overflows.  It is one aggregate with map-side combine,
-    compiled by whole-stage codegen.
+    Two different hashes so agree in one slot by chance only, and in several
+    slots by as many chances.  The sums stay below 2^63, so the arithmetic never
+    overflows.  It is one aggregate with map-side combine, compiled by
+    whole-stage codegen.
     """
-    h = F.pmod(F.col(hash_col), F.lit(PRIME31))
+    high, low = hash_parts(F.col(hash_col))
     aggs = [
-        F.min(F.pmod(F.lit(a) * F.col("_hr") + F.lit(b), F.lit(PRIME31))).alias(f"_m{j}")
-        for j, (a, b) in enumerate(slot_coefficients(num_perm, seed))
+        F.min(slot_value(F.col("_high"), F.col("_low"), *abc)).alias(f"_m{j}")
+        for j, abc in enumerate(slot_coefficients(num_perm, seed))
     ]
-    return rows.select(key_col, h.alias("_hr")).groupBy(key_col).agg(*aggs).select(
+    return rows.select(key_col, high.alias("_high"), low.alias("_low")).groupBy(key_col).agg(*aggs).select(
         key_col, F.array(*[F.col(f"_m{j}") for j in range(num_perm)]).alias(out_col)
     )
 

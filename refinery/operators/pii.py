@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.text import col_of, let
+from refinery.functions.text import BOUNDARY, col_of, let
 
 
 @dataclass(frozen=True)
@@ -139,8 +139,8 @@ def mask(
     any_pattern = "|".join(f"(?:{r.pattern})" for r in rules)
 
     def body(segs: Column) -> Column:
-        row_seed = F.xxhash64(F.lit(seed), t)
-        fields = [render(segs, row_seed, mode).alias("text")]
+        masked = let(F.xxhash64(F.lit(seed), t), lambda row_seed: render(segs, row_seed, mode))
+        fields = [masked.alias("text")]
         fields += [count_kind(segs, k).alias(f"n_{k}") for k in kinds]
         return F.struct(*fields)
 
@@ -172,13 +172,17 @@ def mask_columns(
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 
-# E-mail: local part, '@', domain, '.', letters (any case).
-EMAIL = Rule("email", r"[A-Za-z0-9.+_\-]+@[A-Za-z0-9.+_\-]+\.[A-Za-z]+")
+# E-mail: local part, '@', domain, '.', letters (any case). A local part is tried once, from its
+# first character or from the end of the match before, so long letter runs take linear time.
+EMAIL = Rule(
+    "email", r"(?:(?<![A-Za-z0-9.+_\-])|\G)[A-Za-z0-9.+_\-]++@[A-Za-z0-9.+_\-]+\.[A-Za-z]+"
+)
 # URL: optional scheme; lower-case host ending in a 2-6 letter label, or IPv4;
 # optional port; '/' path segments of word characters, '.' and '-'.
 URL = Rule(
     "url",
-    rf"\b(?:https?://)?(?:[0-9a-z.\-]+\.[a-z]{{2,6}}|{_IPV4})(?::[0-9]{{1,5}})?(?:/[\p{{L}}\p{{N}}_.\-]*)*\b",
+    rf"{BOUNDARY}(?:https?://)?(?:[0-9a-z.\-]+\.[a-z]{{2,6}}|{_IPV4})(?::[0-9]{{1,5}})?"
+    rf"(?:/[\p{{L}}\p{{N}}_./\-]*)?{BOUNDARY}",
 )
 EMAIL_URL_RULES = [EMAIL, URL]
 
@@ -194,12 +198,17 @@ KOREAN_RULES = [
 CHINESE_RULES = [
     Rule("tel", r"(?:\+86)?1[3-9][0-9]{9}"),
     Rule("tel", r"0[0-9]{2}-[0-9]{8}|0[0-9]{3}-[0-9]{7,8}"),
-    Rule("crd", r"\b(?:[0-9](?: +|-)?){12,15}[0-9]\b"),
+    Rule("crd", rf"{BOUNDARY}(?:[0-9](?: +|-)?){{12,15}}[0-9]{BOUNDARY}"),
 ]
 
-# A card number: 13-19 digits, optionally grouped by single spaces or dashes,
-# on token boundaries.
-_CARD = r"(?<![0-9A-Za-z])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9A-Za-z])"
+# A card number on token boundaries: four groups of four digits, or an undivided number with the
+# first digits and the length of a card issuer. National ids are as long, but differ in these.
+_CARD = (
+    r"(?<![0-9A-Za-z])(?:[0-9]{4}(?:[ \-][0-9]{4}){3}|4[0-9]{15}|(?:5[1-5]|2[2-7])[0-9]{14}"
+    r"|3[47][0-9]{13}|6(?:011|5[0-9]{2})[0-9]{12})(?![0-9A-Za-z])"
+)
+# An Indonesian national id: six digits of a region, then day (plus 40 for women), month and year of birth.
+_NIK = r"[0-9]{6}(?:0[1-9]|[12][0-9]|3[01]|4[1-9]|[56][0-9]|7[01])(?:0[1-9]|1[0-2])[0-9]{6}"
 # A bank account: 10-20 digits, or dashed groups, on token boundaries.
 _ACCOUNT = r"(?<![0-9A-Za-z\-])(?:[0-9]{3,6}-[0-9]{2,6}-[0-9]{2,7}|[0-9]{10,20})(?![0-9A-Za-z\-])"
 
@@ -211,7 +220,7 @@ ROMANCE_RULES = [
         "rrn",
         r"(?<![0-9A-Za-z])(?:[XYZ]?[0-9]{7,8}[A-Z]|[A-Z]{6}[0-9]{2}[A-Z][0-9]{2}[A-Z][0-9]{3}[A-Z]"
         r"|[12][0-9]{2}(?:0[1-9]|1[0-2])[0-9]{2}[0-9]{3}[0-9]{3}(?: ?[0-9]{2})?"
-        r"|[1-8][0-9]{12}|[125689][0-9]{8})(?![0-9A-Za-z])",
+        r"|[1-8][0-9]{12}|[1-35][0-9]{8})(?![0-9A-Za-z])",
     ),
     # Phones of Spain, Italy, France, Romania and Portugal, with or without
     # the country code.
@@ -224,9 +233,9 @@ ROMANCE_RULES = [
 ]
 
 INDONESIAN_RULES = [
-    Rule("crd", _CARD),
+    Rule("crd", rf"(?!{_NIK}){_CARD}"),
     # Indonesian 16-digit NIK, or Malaysian MyKad 6-2-4.
-    Rule("rrn", r"(?<![0-9])(?:[0-9]{16}|[0-9]{6}-[0-9]{2}-[0-9]{4})(?![0-9])"),
+    Rule("rrn", rf"(?<![0-9])(?:{_NIK}|[0-9]{{6}}-[0-9]{{2}}-[0-9]{{4}})(?![0-9])"),
     # Phones with the Singapore, Malaysia, Indonesia or India country code.
     Rule("tel", r"(?<![0-9])\+(?:65|60|62|91)[ \-]?[0-9]{1,4}(?:[ \-]?[0-9]{2,4}){1,3}(?![0-9])"),
     Rule("acc", _ACCOUNT),
@@ -237,9 +246,9 @@ IP_RULE = Rule("ip", rf"(?<![0-9])(?<![0-9]\.){_IPV4}(?![0-9])(?!\.[0-9])")
 # Postal code: any four or five digits on boundaries (very broad, hence opt-in).
 ZIP_RULE = Rule("zip", r"(?<![0-9])[0-9]{4,5}(?![0-9])")
 # Base58 bitcoin address.
-COIN_RULE = Rule("coin", r"\b[13][a-km-zA-HJ-NP-Z1-9]{25,34}\b")
+COIN_RULE = Rule("coin", rf"{BOUNDARY}[13][a-km-zA-HJ-NP-Z1-9]{{25,34}}{BOUNDARY}")
 # URL with credentials or a query string.
-CRED_URL_RULE = Rule("url", rf"\bhttps?://[^\s/@]+:[^\s/@]+@[^\s]+|\bhttps?://[^\s?]+\?[^\s]+")
+CRED_URL_RULE = Rule("url", rf"{BOUNDARY}https?://(?:[^\s/@]+:[^\s/@]+@[^\s]+|[^\s?]+\?[^\s]+)")
 IDENTIFIER_RULES = {"ip": IP_RULE, "zip": ZIP_RULE, "coin": COIN_RULE, "url": CRED_URL_RULE}
 
 # An ISO-style date, not touching other digits.

@@ -19,20 +19,13 @@ from refinery.sources.io import write_jsonl
 from refinery.sources.schemas import CRAWL_SCHEMA, TIMESTAMP_FORMAT, WEB_SCHEMA, crawl_schema
 from refinery.sources.workspace import cut_lineage, new_work_dir
 
-# Largest id set joined by broadcast; beyond it the join shuffles.
-BROADCAST_IDS = 5_000_000
-
 
 def drop_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``df`` whose id is not in ``ids``.
 
-    The id set is materialised once; when its measured size is small it is
-    broadcast, otherwise both sides shuffle on the id.
+    The id set is materialised once, so Spark knows its size and picks the join.
     """
-    ids = cut_lineage(ids)
-    n = ids.count()
-    side = F.broadcast(ids) if n <= BROADCAST_IDS else ids
-    return df.join(side, id_col, "left_anti")
+    return df.join(cut_lineage(ids), id_col, "left_anti")
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_output: int) -> DataFrame:

@@ -37,8 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def commit_folder(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path`` atomically: write a temporary sibling, then rename."""
-    tmp = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
+    """Write ``df`` to ``path`` atomically: write a temporary sibling, then rename.
+
+    Readers of the parent folder pass over names that begin with an underscore, so what a stopped
+    run leaves is never read.
+    """
+    tmp = f"{path.rpartition('/')[0]}/_tmp-{uuid.uuid4().hex}"
     df.write.format(fmt).mode("errorifexists").save(tmp)
     fs, p = _fs(spark, tmp)
     dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,7 +57,7 @@ def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
         return []
     fs, p = _fs(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return sorted(n for n in names if n.startswith(prefix) and ".tmp-" not in n)
+    return sorted(n for n in names if n.startswith(prefix))
 
 
 def _shards(df: DataFrame) -> list[int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import normalize_hint
 from refinery.operators import language, split
-from refinery.plans.layout import barrier, spread
+from refinery.functions.frames import barrier
 from refinery.sources import tables
 from refinery.sources.workspace import new_work_dir
 
@@ -48,7 +48,7 @@ def with_chunk_scores(model: language.LanguageModel, docs: DataFrame, key: Colum
                       text_col: str = "text") -> DataFrame:
     """Adds ``_pick`` (chosen line chunks) and ``_sc`` (their labels and
     scores) to every row; one UDF call scores all chunks of a row."""
-    df = split.with_chosen_chunks(spread(docs), key, text_col)
+    df = split.with_chosen_chunks(docs, key, text_col)
     chunk_texts = F.transform(F.col("_pick"), lambda p: p["c"])
     return df.withColumn("_sc", language.score_chunks_column(model, chunk_texts, docs.sparkSession))
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from refinery.sources.schemas import TIMESTAMP_FORMAT
@@ -31,6 +32,14 @@ def _join(base: str, target) -> str:
     return f"{base.rstrip('/')}/{target}"
 
 
+def _parse_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """One row per non-blank line; a line that is no JSON object of the schema fails the job."""
+    value = F.trim("value")
+    line = F.when(value.startswith("{"), value).otherwise(F.raise_error(F.concat(F.lit("not a JSON object: "), F.left(value, F.lit(200)))))
+    options = {"mode": "FAILFAST", "timestampFormat": TIMESTAMP_FORMAT}
+    return lines.filter(value != "").select(F.from_json(line, schema, options).alias("_row")).select("_row.*")
+
+
 def read_jsonl_targets(
     spark: SparkSession, base_dir: str, targets: Iterable, schema: StructType | str
 ) -> DataFrame:
@@ -38,13 +47,7 @@ def read_jsonl_targets(
 
     Lines that are not JSON objects of the schema fail the job (``FAILFAST``).
     """
-    paths = [_join(base_dir, str(t)) for t in targets]
-    return (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .json(paths)
-    )
+    return _parse_lines(spark.read.text([_join(base_dir, str(t)) for t in targets]), schema)
 
 
 def read_jsonl_glob(
@@ -57,13 +60,7 @@ def read_jsonl_glob(
         paths = [_join(base_dir, "*")]
     else:
         paths = [_join(base_dir, str(t)) for t in targets]
-    return (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("pathGlobFilter", "*.jsonl")
-        .json(paths)
-    )
+    return _parse_lines(spark.read.option("pathGlobFilter", "*.jsonl").text(paths), schema)
 
 
 def _format(fmt: str) -> str:

@@ -29,17 +29,16 @@ from refinery.functions.text import normalize_hint
 from refinery.operators.dedup_exact import with_text_key
 from refinery.plans.incremental import list_dirs, commit_folder, exists, latest_by_url
 from refinery.plans.quality import basic_gate
+from refinery.sources import tables
 from refinery.sources.workspace import new_work_dir
 
 
-def crawl_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
-                 max_files: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def crawl_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
+    """New Parquet files of a folder; ``max_files`` bounds a micro-batch."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
 
 
 def _run(query) -> None:
@@ -152,8 +151,9 @@ def run_upsert_by_url(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
 
 
 def _export_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/crawl_docs.parquet").schema
-    return crawl_stream(spark, tables_dir, schema, "crawl_docs.parquet")
+    path = tables.table_path(tables_dir, "crawl_docs")
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return crawl_stream(spark, path.replace("crawl_docs", "{crawl_docs}"), spark.read.parquet(path).schema)
 
 
 def stream_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

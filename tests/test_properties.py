@@ -289,15 +289,6 @@ def test_slot_agreement_estimates_jaccard(spark, jac):
     true_j = shared / (2 * total - shared)
     rows = [(1, x) for x in a] + [(2, x) for x in b]
     df = spark.createDataFrame(rows, "id long, s string").select("id", F.xxhash64("s").alias("h"))
-    # The library's slot family, one row per (element, slot).
-    coeffs = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(x).alias("a"), F.lit(y).alias("b"))
-                       for j, (x, y) in enumerate(minhash.slot_coefficients(1500, 11))])
-    hr = F.pmod(F.col("h"), F.lit(minhash.PRIME31))
-    slots = df.select("id", hr.alias("hr"), F.explode(coeffs).alias("c")).groupBy("id", "c.j").agg(
-        F.min(F.pmod(F.col("c.a") * F.col("hr") + F.col("c.b"), F.lit(minhash.PRIME31))).alias("v")
-    )
-    sig = {}
-    for r in slots.collect():
-        sig.setdefault(r.id, {})[r.j] = r.v
+    sig = {r.id: r.signature for r in minhash.min_hash_by_key(df, "id", "h", 1500, 11).collect()}
     agree = sum(sig[1][j] == sig[2][j] for j in range(1500)) / 1500
     assert abs(agree - true_j) < 0.04
