@@ -7,9 +7,8 @@
   of their shingle sets.  Computed as an explode and ``min`` aggregates.
 * ``subset_keys``: for "at least m of k slots agree" the pair must share one of
   the C(k, m) m-slot subsets.  Keying documents by those subsets turns "has a
-  matching partner with a lower id" into a ``min`` aggregate per key: exact,
-  linear in the number of documents, and immune to hot keys because partial
-  aggregation collapses them map-side.  No pair is ever enumerated.
+  matching partner with a lower id" into a ``min`` aggregate per key: exact and
+  linear in the number of different signatures.  No pair is ever enumerated.
 * ``band_keys``: LSH bands (``k - m + 1`` of them, so a pair agreeing in m slots
   shares a band) for listing candidate pairs.
 """
@@ -60,10 +59,8 @@ def word_shingles(text, n: int = 13) -> Column:
 def char_shingles(text, n: int = 32) -> Column:
     """The windows of ``n`` consecutive code points; ``[]`` for shorter texts."""
     t = col_of(text)
-    m = F.length(t)
-    return F.when(t.isNull(), F.lit(None).cast("array<string>")).when(
-        m < n, F.array().cast("array<string>")
-    ).otherwise(F.transform(F.sequence(F.lit(1), m - n + 1), lambda i: F.substring(t, i, n)))
+    # One match per character, which looks ahead: linear in the length of the text.
+    return F.regexp_extract_all(t, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
 
 
 def shingle_set(text, shingles: Column) -> Column:
@@ -187,21 +184,26 @@ def min_hash_by_key(rows: DataFrame, key_col: str, hash_col: str, num_perm: int,
     )
 
 
-def losers(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float = 0.8) -> DataFrame:
-    """Ids that have a partner with a smaller id agreeing in enough slots.
+def links(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float = 0.8) -> DataFrame:
+    """``(a, b)``: every document that has a partner with a smaller id, and such partners.
 
     Exact for the signatures: a pair agrees in at least m slots exactly when it
-    shares an m-slot subset key, so the smallest id per key decides.
+    shares an m-slot subset key, so a link to the smallest id per key joins all
+    that a key joins.  Equal signatures are one from the start: a text copied
+    any number of times has its subset keys once.
     """
     m = min_agree(num_perm, threshold)
-    keyed = sigs.select(F.col(id_col), F.explode(subset_keys(F.col("signature"), num_perm, m)).alias("_key"))
-    first = keyed.groupBy("_key").agg(F.min(id_col).alias("_first"))
-    return (
-        keyed.join(first, "_key")
-        .filter(F.col("_first") < F.col(id_col))
-        .select(id_col)
-        .distinct()
-    )
+    g = groups(sigs, id_col)
+    copies = g.filter(F.col(id_col) > F.col("rep")).select(F.col(id_col).alias("a"), F.col("rep").alias("b"))
+    reps = g.filter(F.col(id_col) == F.col("rep"))
+    keyed = reps.select(F.col("rep").alias("a"), F.explode(subset_keys(F.col("signature"), num_perm, m)).alias("_key"))
+    first = keyed.groupBy("_key").agg(F.min("a").alias("b"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return copies.unionByName(keyed.join(first, "_key").filter(F.col("b") < F.col("a")).select("a", "b").distinct())
+
+
+def losers(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float = 0.8) -> DataFrame:
+    """Ids that have a partner with a smaller id agreeing in enough slots."""
+    return links(sigs, id_col, num_perm, threshold).select(F.col("a").alias(id_col)).distinct()
 
 
 def matched(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float = 0.8) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.text import NOT_WS
 from refinery.operators import minhash
+from refinery.operators.components import connected_components
 from refinery.operators.dedup_exact import KEY_COLS, dedup_exact, with_text_key
 from refinery.sources import tables
 from refinery.sources.io import write_jsonl
@@ -219,6 +220,16 @@ def near_duplicate_rate_by_source(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Families of documents joined by near-duplicate pairs, over any number of them, with size and sources."""
+    docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull())
+    family = connected_components(minhash.links(minhash.signatures(docs, "doc_id", "text"), "doc_id"))
+    members = docs.select(F.col("doc_id").alias("id"), "source").distinct().join(family, "id")
+    return members.groupBy(F.col("root").alias("cluster_id")).agg(
+        F.countDistinct("id").alias("docs"), F.sort_array(F.collect_set("source")).alias("sources")
+    )
+
+
 # ---------------------------------------------------------------- reference statements
 
 DEDUP_EXACT_CORPUS_SQL = """

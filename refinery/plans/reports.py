@@ -3,6 +3,8 @@ and HTML pages turned into corpus documents."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,29 @@ def filter_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.groupBy("source", stage.alias("stage")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def blocklist_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per blocklist term, the documents that hold it and those that hold no other term.
+
+    Terms that alone drop many documents may be too broad; terms without any are of no use.
+    """
+    listed = tables.lexicon_terms(spark, tables_dir).filter("kind = 'block' AND term <> ''").select("term").distinct()
+    block = F.from_json(F.lit(json.dumps([r[0] for r in listed.collect()])), "array<string>")
+    docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull())
+    hits = docs.select("doc_id", F.filter(block, lambda x: F.instr("text", x) > 0).alias("hits")).dropDuplicates(["doc_id"])
+    found = hits.select(F.explode("hits").alias("term"), (F.size("hits") == 1).alias("_alone")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("docs"), F.count_if("_alone").alias("sole")
+    )
+    return listed.join(found, "term", "left").na.fill(0, ["docs", "sole"])
+
+
+BLOCKLIST_TERM_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT term FROM lexicon_terms WHERE kind = 'block' AND term <> ''),
+d AS (SELECT DISTINCT doc_id, text FROM crawl_docs WHERE text IS NOT NULL),
+h AS (SELECT term, count(*) OVER (PARTITION BY doc_id) AS k FROM d JOIN t ON contains(d.text, t.term))
+SELECT t.term, count(h.k) AS docs, count(*) FILTER (h.k = 1) AS sole FROM t LEFT JOIN h USING (term) GROUP BY t.term
+"""
+
+
 def script_profile_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean Hangul, Japanese, Han and Thai ratios of each source's documents."""
     docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull())

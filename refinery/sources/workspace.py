@@ -3,18 +3,30 @@
 Jobs that commit output, keep ledgers or streaming checkpoints, or cut
 lineage write below the folder the cluster names in ``spark.checkpoint.dir``
 (a shared file system on a real cluster), never below a machine-local
-temporary folder.  Each run takes a fresh sub-folder of its own.
+temporary folder.  Each run takes a fresh sub-folder of its own.  Where all of
+Spark runs on one machine and the setting is missing, a new temporary folder
+takes its place.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_local_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    if not root and context.master.startswith("local") and "cluster" not in context.master:
+        if context.applicationId not in _local_roots:
+            _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="refinery-")
+        root = _local_roots[context.applicationId]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that persist state need a shared folder"
@@ -27,6 +39,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/refinery/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared checkpoint folder and read it back.
+
+    Later steps then neither repeat the work nor depend on the executors that did it, so the shuffle files
+    of the write go at once. The table stays, as the result may be read at any time; clear the checkpoint
+    folder as for any other job.
+    """
+    spark = df.sparkSession
+    path, before = new_work_dir(spark, name), spark.conf.get(DROP_SHUFFLE_FILES)
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and start a new lineage.
 
