@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm import decontamination, near_duplicates, packing, personal_data, quality_trees
-from refinery.llm.inputs import documents, saved, tokenizer_file
+from refinery.llm.inputs import documents, tokenizer_file
 from refinery.sources.tables import table_path
+from refinery.sources.workspace import saved
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

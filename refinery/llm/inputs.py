@@ -9,9 +9,6 @@ import types
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.sources.tables import table_path
-from refinery.sources.workspace import new_work_dir
-
-DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,20 +28,3 @@ def worker_cache() -> dict:
     """
     holder = sys.modules.setdefault("_refinery_worker_cache", types.ModuleType("_refinery_worker_cache"))
     return holder.__dict__.setdefault("values", {})
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it, so the shuffle files
-    of the write go at once. The table stays, as the result may be read at any time; clear the checkpoint
-    folder as for any other job.
-    """
-    spark = df.sparkSession
-    path, before = new_work_dir(spark, name), spark.conf.get(DROP_SHUFFLE_FILES)
-    spark.conf.set(DROP_SHUFFLE_FILES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLE_FILES, before)
-    return spark.read.schema(df.schema).parquet(path)
