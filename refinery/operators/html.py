@@ -9,9 +9,8 @@ For a text holding a tag:
    block tags into line breaks and delete every other tag;
 3. decode HTML entities and flatten whitespace;
 4. delete URLs and e-mail addresses;
-5. split into sentences after '.', '!' or '?' and drop each sentence holding
-   the drop marker or a code-like symbol (``javascript / # * ![ [! [( )] [] ()
-   ; = __``);
+5. split into sentences after '.', '!' or '?' and drop each sentence that holds
+   the drop marker, or a symbol for every 25 characters: code, markup and menus;
 6. cut each remaining sentence at its first "read more" phrase;
 7. join with spaces, flatten again and delete each ``" !"``.
 
@@ -24,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from refinery.functions.text import col_of, let, lit_regex
+from refinery.functions.text import col_of, count_chars, let, lit_regex
 from refinery.operators import pii
 from refinery.operators.clean import decode_entities_expr
 
@@ -33,8 +32,9 @@ DROP = "\ue000"  # private-use character marking non-prose spans
 _REMOVED_BLOCKS = r"(?is)<(head|script|style|noscript|template)\b[^>]*>.*?</\1\s*>|<!--.*?-->"
 _DROP_TAGS = r"(?i)<(?:h[1-6]|b|strong|li|img|a|th|button|input|select|option)\b[^>]*>"
 _BLOCK_TAGS = r"(?i)</?(?:p|div|br|tr|td|table|ul|ol|section|article|header|footer|nav|main|aside|blockquote|pre|hr|dd|dt|dl|form)\b[^>]*>"
-# Symbols that mark a sentence as code, markup or navigation rather than prose.
-CODE_SYMBOLS = ["javascript", "/", "#", "*", "![", "[!", "[(", ")]", "[]", "()", ";", "=", "__"]
+# All that is no letter, digit, blank or punctuation of prose.
+_SYMBOL = r"""[^\p{L}\p{M}\p{N}\s.,:!?'"()\p{Pd}\p{Pi}\p{Pf}\p{Ps}\p{Pe}…。、，！？：・%&]|[\[\]{}]"""
+MAX_SYMBOL_SHARE = 0.04
 
 
 def _flatten(t: Column) -> Column:
@@ -52,11 +52,10 @@ def html_to_prose_expr(text, read_more: list[str] | None = None) -> Column:
     x = F.regexp_replace(x, r"<\|(email|url)_start\|>.*?<\|\1_end\|>", "")
     x = F.regexp_replace(x, pii.EMAIL.pattern, "")
     x = F.regexp_replace(x, pii.URL.pattern, "")
-    drop = "|".join(lit_regex(s) for s in CODE_SYMBOLS + [DROP])
     cut = "|".join(lit_regex(s) for s in sorted(read_more or [], key=len, reverse=True))
 
     def body(sents: Column) -> Column:
-        kept = F.filter(sents, lambda s: ~s.rlike(drop))
+        kept = F.filter(sents, lambda s: ~s.contains(DROP) & (count_chars(s, _SYMBOL) <= MAX_SYMBOL_SHARE * F.length(s)))
         if cut:
             kept = F.transform(kept, lambda s: F.regexp_replace(s, rf"(?s)(?:{cut}).*\z", ""))
         return F.replace(_flatten(F.array_join(kept, " ")), F.lit(" !"), F.lit(""))
