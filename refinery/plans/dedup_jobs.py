@@ -29,7 +29,7 @@ def drop_ids(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return df.join(cut_lineage(ids), id_col, "left_anti")
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_output: int) -> DataFrame:
+def write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_output: int | None) -> DataFrame:
     out = new_work_dir(spark, name)
     write_jsonl(df, out, n_output)
     return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(out)
@@ -38,7 +38,7 @@ def write_and_read(spark: SparkSession, df: DataFrame, name: str, schema, n_outp
 # ---------------------------------------------------------------- exact
 
 
-def dedup_exact_corpus(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
+def dedup_exact_corpus(spark: SparkSession, tables_dir: str, n_output: int | None = None) -> DataFrame:
     """One record per distinct text (exact), metadata of the lowest doc_id,
     with ``copies``; written as JSON-lines shards and read back."""
     out = dedup_exact(tables.crawl_docs(spark, tables_dir), "text", "doc_id", "copies")
@@ -191,14 +191,14 @@ def dedup_minhash(df: DataFrame, id_col: str, text_col: str, shingles_fn=None, n
     return drop_ids(rows, minhash.losers(sigs, id_col, num_perm, threshold), id_col)
 
 
-def dedup_minhash_corpus(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
+def dedup_minhash_corpus(spark: SparkSession, tables_dir: str, n_output: int | None = None) -> DataFrame:
     """13-word shingles, 10 slots, drop on 8 equal slots with a lower doc_id;
     written as JSON-lines shards and read back."""
     out = dedup_minhash(tables.crawl_docs(spark, tables_dir), "doc_id", "text")
     return write_and_read(spark, out, "dedup_minhash_corpus", CRAWL_SCHEMA, n_output)
 
 
-def dedup_minhash_char_ja(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
+def dedup_minhash_char_ja(spark: SparkSession, tables_dir: str, n_output: int | None = None) -> DataFrame:
     """Japanese records: 32-character shingles; empty content never matches."""
     df = tables.web_records(spark, tables_dir)
     out = dedup_minhash(

@@ -14,8 +14,8 @@ A config is JSON (or YAML when PyYAML is installed)::
     }
 
 The input may be any Spark source (``jsonl`` means JSON lines; give a
-``schema`` DDL string to skip inference).  Output is always ``n_output``
-JSON-lines shards.  The config may live on any file system Spark can read.
+``schema`` DDL string to skip inference).  Output is ``n_output``
+JSON-lines shards, or one per partition without that setting.  The config may live on any file system Spark can read.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def run_job(spark: SparkSession, name: str, config: Mapping | str) -> str:
         df = df.filter(F.col("shard").isin(list(config["targets"])))
     out = JOBS[name](spark, df, config)
     dest = config["output"]
-    write_jsonl(out, dest["dir"], int(dest.get("n_output", 1)), dest.get("compression"))
+    write_jsonl(out, dest["dir"], dest.get("n_output"), dest.get("compression"))
     return dest["dir"]
 
 
@@ -116,7 +116,7 @@ def main(argv: list[str]) -> None:
 
 
 def _configured(spark: SparkSession, tables_dir: str, name: str, table: str, text_col: str, schema,
-                n_output: int = 4, params: Mapping | None = None) -> DataFrame:
+                n_output: int | None = None, params: Mapping | None = None) -> DataFrame:
     """Write a config for job ``name`` over a table, run it by name, read the shards back."""
     from refinery.sources.schemas import TIMESTAMP_FORMAT
     from refinery.sources.workspace import new_work_dir

@@ -180,7 +180,7 @@ def refine_indonesian_df(df: DataFrame, lexicon: DataFrame, text_col: str = "tex
 # ---------------------------------------------------------------- queries
 
 
-def _crawl_job(spark, tables_dir, fn, name, n_output=4) -> DataFrame:
+def _crawl_job(spark, tables_dir, fn, name, n_output: int | None = None) -> DataFrame:
     docs = tables.crawl_docs(spark, tables_dir)
     out = fn(docs, tables.lexicon_terms(spark, tables_dir))
     return write_and_read(spark, out, name, CRAWL_SCHEMA, n_output)
@@ -206,7 +206,7 @@ def refine_indonesian(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _crawl_job(spark, tables_dir, refine_indonesian_df, "refine_indonesian")
 
 
-def refine_japanese(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
+def refine_japanese(spark: SparkSession, tables_dir: str, n_output: int | None = None) -> DataFrame:
     docs = tables.web_records(spark, tables_dir)
     out = refine_japanese_df(docs, tables.lexicon_terms(spark, tables_dir), "content")
     return write_and_read(spark, out, "refine_japanese", WEB_SCHEMA, n_output)
@@ -224,6 +224,7 @@ JOBS_BY_LANG: dict[str, Callable[[DataFrame, DataFrame, str], DataFrame]] = {
 def refine_by_lang_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route each crawl record by its declared language to that language's job
     and write one cleaned corpus per language (``lang=<code>`` folders).
+    The corpus is read once, to split it by language.
 
     Japanese records run the Japanese job on ``text``; languages without a job
     run the basic quality gate.  Returns the union with a ``lang`` column.
@@ -231,16 +232,20 @@ def refine_by_lang_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
     from refinery.plans.quality import basic_gate
     from refinery.sources.workspace import new_work_dir
 
-    docs = tables.crawl_docs(spark, tables_dir).withColumn("lang", normalize_hint("lang_hint"))
     lexicon = tables.lexicon_terms(spark, tables_dir)
-    out = new_work_dir(spark, "refine_by_lang_hint")
-    known = list(JOBS_BY_LANG) + ["ja"]
-    parts = []
-    for lang, job in sorted(JOBS_BY_LANG.items()):
-        parts.append(job(docs.filter(F.col("lang") == lang), lexicon, "text"))
-    parts.append(refine_japanese_df(docs.filter(F.col("lang") == "ja"), lexicon, "text"))
-    rest = docs.filter(F.col("lang").isNull() | ~F.col("lang").isin(known))
-    parts.append(basic_gate(rest).withColumn("lang", F.coalesce("lang", F.lit("und"))))
+    out, routed = new_work_dir(spark, "refine_by_lang_hint"), new_work_dir(spark, "routed-by-language")
+    lang = normalize_hint("lang_hint")
+    route = F.when(lang.isin([*JOBS_BY_LANG, "ja"]), lang).otherwise("other")
+    docs = tables.crawl_docs(spark, tables_dir).withColumns({"lang": lang, "_route": route})
+    docs.write.partitionBy("_route").parquet(routed)
+
+    def part(name: str) -> DataFrame:
+        """The records of one route: Spark reads their folder only."""
+        return spark.read.schema(docs.schema).parquet(routed).filter(F.col("_route") == name).drop("_route")
+
+    parts = [job(part(name), lexicon, "text") for name, job in sorted(JOBS_BY_LANG.items())]
+    parts.append(refine_japanese_df(part("ja"), lexicon, "text"))
+    parts.append(basic_gate(part("other")).withColumn("lang", F.coalesce("lang", F.lit("und"))))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -12,7 +12,7 @@ from refinery.sources.schemas import CRAWL_SCHEMA
 
 
 def sample_corpus(spark: SparkSession, tables_dir: str, shards: list[int] | None = None,
-                  ratio: float = 0.1, seed: int = 1234, n_output: int = 4) -> DataFrame:
+                  ratio: float = 0.1, seed: int = 1234, n_output: int | None = None) -> DataFrame:
     """Seeded 10% Bernoulli sample by doc_id of the chosen shards (default: all),
     written as JSON-lines shards and read back."""
     df = tables.crawl_docs(spark, tables_dir)

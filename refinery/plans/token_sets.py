@@ -51,7 +51,7 @@ def lower_members(sets: DataFrame, id_col: str, min_jaccard: float = 0.1) -> Dat
     return copies.unionByName(paired).distinct()
 
 
-def dedup_token_sets(spark: SparkSession, tables_dir: str, n_output: int = 4) -> DataFrame:
+def dedup_token_sets(spark: SparkSession, tables_dir: str, n_output: int | None = None) -> DataFrame:
     rows = tables.web_records(spark, tables_dir).dropDuplicates(["rec_id"])
     losers = lower_members(_sets(spark, tables_dir), "rec_id", 0.1)
     out = drop_ids(rows, losers, "rec_id")

@@ -8,7 +8,7 @@
 * ``read_source``: any Spark format from a config ``{format, base, paths,
   options}``; ``jsonl`` means JSON lines; paths are ``base + path`` with no
   separator added.
-* ``write_jsonl``: exactly ``n_output`` JSON-lines shards, non-ASCII left
+* ``write_jsonl``: as many JSON-lines shards as asked for, non-ASCII left
   unescaped, null fields kept as explicit nulls.
 * ``write_dest``: any Spark format from a config ``{format, name, mode,
   partitions, options}``; mode defaults to ``errorifexists``.
@@ -79,15 +79,15 @@ def read_source(spark: SparkSession, config: Mapping, schema: StructType | str |
     return reader.load(paths)
 
 
-def write_jsonl(df: DataFrame, output_dir: str, n_output: int = 1, compression: str | None = None) -> None:
-    """Write exactly ``n_output`` JSON-lines files into a new folder.
+def write_jsonl(df: DataFrame, output_dir: str, n_output: int | None = None, compression: str | None = None) -> None:
+    """Write JSON-lines files into a new folder: exactly ``n_output``, or one per partition.
 
-    Rows are spread by ``repartition(n)`` (round robin), so no file is empty
+    With a number, rows are spread by ``repartition(n)`` (round robin), so no file is empty
     unless there are fewer rows than files.  Null fields are written as
     explicit nulls; non-ASCII characters are written as UTF-8, not escaped.
     """
     w = (
-        df.repartition(n_output)
+        (df.repartition(int(n_output)) if n_output else df)
         .write.mode("errorifexists")
         .option("ignoreNullFields", "false")
         .option("timestampFormat", TIMESTAMP_FORMAT)
