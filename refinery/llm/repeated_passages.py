@@ -204,7 +204,7 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     whole = rows.join(contents.where("n > 1").select("c1", "c2"), ["c1", "c2"]).select("id", "first", "last")
     partly = contents.where("n = 1").join(found, ["c1", "c2"])
     partly = partly.select("at.id", *[(F.col("at.first") + F.col(c)).alias(c) for c in ("first", "last")])
-    spans = whole.union(partly).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("rows"))
+    spans = saved(whole.union(partly), "spans").groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("rows"))
     columns = f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return texts.join(spans, "id", "left").select("id", "text", "rows").mapInArrow(cut, columns).withColumn("id", F.col("id.id")).withColumnRenamed("id", id_col)
 
