@@ -25,7 +25,7 @@ from refinery.sources.tables import table_path
 WINDOW = 10
 MIN_LITERALS = 5
 BITMAP_BITS = 23
-MAX_CACHED_TOKENS = 1 << 20
+MAX_CACHED_TOKENS = 1 << 18
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?\n%$€£°]")
 UNITS = frozenset("% $ € £ ° mm cm m km g kg t ml l s min h kmh mph ft in lb lbs oz euro euros dollar dollars cent cents pound pounds meter meters metre metres kilometer kilometers gram grams kilogram kilograms liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years".split())
 ENDS = frozenset(".!?\n")
@@ -94,7 +94,7 @@ class Template:
 
 
 def templates(texts: pa.Array) -> Iterator[Template]:
-    cache = worker_cache()
+    cache = worker_cache("decontamination")
     for t in texts.to_pylist():
         if len(cache.get("template tokens", ())) >= MAX_CACHED_TOKENS or "template tokens" not in cache:
             cache["template tokens"] = Tokens()

@@ -20,11 +20,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def worker_cache() -> dict:
-    """A dict that lives as long as the Python worker.
+def worker_cache(owner: str) -> dict:
+    """A dict that lives as long as the Python worker, or until another operator asks for its own.
 
     Functions of this package are pickled by value, so their module globals start
     afresh in every task; tables that are costly to build are kept here instead.
     """
     holder = sys.modules.setdefault("_refinery_worker_cache", types.ModuleType("_refinery_worker_cache"))
-    return holder.__dict__.setdefault("values", {})
+    if getattr(holder, "owner", None) != owner:
+        holder.owner, holder.values = owner, {}
+    return holder.values

@@ -24,8 +24,8 @@ from refinery.sources.workspace import saved
 
 DIMENSIONS, BITS = 3, 10
 END_ID = 1
-# About 150 bytes each, so some 300 MB in a Python worker.
-MAX_CACHED_WORDS = 1 << 21
+# About 150 bytes each, so some 80 MB in a Python worker.
+MAX_CACHED_WORDS = 1 << 19
 BLANKS = re.compile(r"[ \t\n\r]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # blanks to Python, characters to the tokenizer
 LATIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?%$&#*|)(-]*)")
@@ -140,7 +140,7 @@ def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str =
         model = df.sparkSession.sparkContext.broadcast(f.read())
 
     def cached() -> WordIds:
-        cache = worker_cache()
+        cache = worker_cache("packing")
         key = ("word ids", hash(model.value))
         if key not in cache:
             cache[key] = WordIds(model.value)

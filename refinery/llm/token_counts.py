@@ -270,7 +270,7 @@ def with_token_counts(df: DataFrame, model_file: str, id_col: str = "doc_id", te
         model = df.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache()
+        cache = worker_cache("token counts")
         key = ("transducer", hash(model.value))
         if key not in cache:
             cache[key] = Transducer(model.value)
