@@ -8,8 +8,10 @@ ones branch again.
 
 The tokens only say which documents may belong together. Such groups then get the full sets,
 once each, and are searched exactly: from one member to all it resembles, then on from those.
-Equal sets are one member from the start. A group too large for one task branches like the
-trees above, and its parts are searched instead.
+Equal sets are one member from the start. A group too large for one task is first searched in
+blocks, which links most of what is much alike. Then its parts are searched crosswise, so that
+any two members not linked so far meet in some task. Where those are many, the group branches
+like the trees above first.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.components import connected_components
@@ -32,6 +34,8 @@ MAX_COMPARED = 256
 # Most shingles that one exact search holds: 8 bytes each, and as much again for its index.
 MAX_SHINGLES = 4_000_000
 MAX_MEMBERS = 4_096
+# A group with more parts of unlinked members branches before every two of them are compared.
+MAX_CROSSED = 8
 BATCH_BYTES = 1 << 22
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -289,13 +293,26 @@ def find_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     total = sized.groupBy("root").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
     sized = saved(sized.join(total, "root").select(F.xxhash64("root").alias("node"), "id", "size", "tokens", ((F.col("n") <= MAX_MEMBERS) & (F.col("total") <= MAX_SHINGLES)).alias("fits")), "groups")
     searched, large = sized.where("fits").select("node", "id"), sized.where("NOT fits")
+
+    def search(nodes: DataFrame) -> DataFrame:
+        # Texts outside all groups, which are most of a corpus, have no set to move.
+        sets = texts.join(nodes.groupBy("id").agg(F.collect_set("node").alias("nodes")), "id").select("id", "text", "nodes")
+        sets = sets.mapInArrow(spell_out, f"id {kind}, nodes array<long>, shingles binary")
+        return by_group(sets.select(F.explode("nodes").alias("node"), "id", "shingles"), lambda b: exact_links(b, percent), kind)
+
+    links = None
     if not large.isEmpty():
-        parts, still = descend(large.select("node", "id", "size", "tokens"), similarity, 12, MAX_MEMBERS, MAX_SHINGLES)
-        searched = searched.union(parts).union(blocks(still, heads))
-    # Texts outside all groups, which are most of a corpus, have no set to move.
-    nodes = searched.groupBy("id").agg(F.collect_set("node").alias("nodes"))
-    sets = texts.join(nodes, "id").select("id", "text", "nodes").mapInArrow(spell_out, f"id {kind}, nodes array<long>, shingles binary")
-    links = by_group(sets.select(F.explode("nodes").alias("node"), "id", "shingles"), lambda b: exact_links(b, percent), kind)
+        roots = connected_components(search(blocks(large)))
+        known = saved(large.select("id", "size").join(roots, "id", "left").select("id", "size", F.coalesce("root", "id").alias("root")), "known")
+        links = known.select(F.col("id").alias("a"), F.col("root").alias("b"))
+        open_groups = saved(unsettled(large.select("node", "id"), known), "open-groups")
+        searched = searched.union(cells(large.select("node", "id"), known, open_groups.where(F.col("others") <= MAX_CROSSED)))
+        mixed = large.join(open_groups.where(F.col("others") > MAX_CROSSED).select("node"), "node", "left_semi")
+        if not mixed.isEmpty():
+            parts, still = descend(mixed.select("node", "id", "size", "tokens"), similarity, 12, MAX_MEMBERS, MAX_SHINGLES)
+            nodes = parts.union(still)
+            searched = searched.union(cells(nodes, known, unsettled(nodes, known)))
+    links = search(searched) if links is None else search(searched).union(links)
     # One id may have come with several texts.
     again = linked.join(first, "same").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     roots = connected_components(links.union(again))
@@ -304,15 +321,43 @@ def find_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", w
     return out.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
 
 
-def blocks(nodes: DataFrame, heads: DataFrame) -> DataFrame:
-    """Cut nodes that never get small, whose members share a long path and so are much alike.
+def tasks(n: Column, total: Column) -> Column:
+    """Parts of ``n`` rows with ``total`` shingles of which two fit one task."""
+    return F.least(n, F.greatest(F.ceil(n * 2 / MAX_MEMBERS), F.ceil(total * 2 / MAX_SHINGLES)))
+
+
+def blocks(large: DataFrame) -> DataFrame:
+    """Cut groups (``node``, ``id``, ``size``) by chance, for a first search that links most of what is much alike.
+
+    Every block also gets the lowest member and a small sample of the group, which tie the blocks together.
+    """
+    total = large.groupBy("node").agg(F.min("id").alias("pivot"), tasks(F.count("*"), F.sum("size")).alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts")
+    shared = (F.col("id") == F.col("pivot")) | (F.pmod(F.xxhash64("id", F.lit(1)), 16 * F.col("parts")) == 0)
+    placed = F.when(shared, F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(F.array(own))
+    return large.join(total, "node").select("node", "id", F.explode(placed).alias("block")).select(F.xxhash64("node", "block").alias("node"), "id")
+
+
+def unsettled(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    """Nodes whose members have several roots: the root of most members, and in how many parts all and the other members go."""
+    by_root = nodes.join(known, "id").groupBy("node", "root").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
+    sized = by_root.groupBy("node").agg(F.max(F.struct("n", "total", "root")).alias("main"), F.sum("n").alias("n"), F.sum("total").alias("total")).where("n > main.n")
+    fits = (F.col("n") <= MAX_MEMBERS) & (F.col("total") <= MAX_SHINGLES)
+    parts = lambda n, total: F.when(fits, 1).otherwise(tasks(n, total)).cast("long")
+    return sized.select("node", "main.root", parts(F.col("n"), F.col("total")).alias("parts"), parts(F.col("n") - F.col("main.n"), F.col("total") - F.col("main.total")).alias("others"))
+
+
+def cells(nodes: DataFrame, known: DataFrame, sized: DataFrame) -> DataFrame:
+    """Cut nodes so that any two members with different roots meet in some part.
 
-    Every block also gets the lowest member, which ties the blocks together.
+    At least one of them is outside the main root. So each part of all members meets each part of those others.
     """
-    sized = nodes.join(heads.select("id", "size"), "id")
-    total = sized.groupBy("node").agg(F.min("id").alias("pivot"), F.greatest(F.ceil(F.count("*") * 2 / MAX_MEMBERS), F.ceil(F.sum("size") * 2 / MAX_SHINGLES)).alias("parts"))
-    cut = sized.join(total, "node").select(F.xxhash64("node", F.pmod(F.xxhash64("id"), "parts")).alias("node"), "id", "pivot")
-    return cut.select("node", "id").union(cut.select("node", "pivot")).distinct()
+    rows = nodes.join(known.select("id", F.col("root").alias("own")), "id").join(sized, "node")
+    part, other = F.pmod(F.xxhash64("id"), "parts"), F.pmod(F.xxhash64("id", F.lit(2)), "others")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    across = rows.select("node", "id", part.alias("part"), every("others").alias("other"))
+    down = rows.where("own <> root").select("node", "id", every("parts").alias("part"), other.alias("other"))
+    return across.union(down).select(F.xxhash64("node", "part", "other").alias("node"), "id").distinct()
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,18 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, limits):
     assert got == expected(rows, 3, 85)
 
 
+def test_groups_too_large_for_one_task_are_compared_in_full(spark, monkeypatch):
+    """All texts are alike, but only the two of each pair with the highest ids enough to be linked."""
+    monkeypatch.setattr(near_duplicates, "MAX_MEMBERS", 4)
+    monkeypatch.setattr(near_duplicates, "MAX_CROSSED", 64, raising=False)
+    own = lambda name, n: [f"{name}x{i}" for i in range(n)]
+    common = own("w", 400)
+    rows = [(i, " ".join(common + own(f"s{i}", 38))) for i in range(50)]
+    rows += [(50 + i, " ".join(common + own(f"p{i // 2}", 10) + own(f"q{i}", 30))) for i in range(12)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.find_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=3, percent=85).collect()}
+    assert got == {i: root for i, (_, root) in expected(rows, 3, 85).items()} == {i: i - (i >= 50 and i % 2) for i in range(62)}
+
+
 def test_odd_tables(spark):
     df = spark.createDataFrame([(1, "a b c", 0), (1, "a b c", 1), (None, "a b c", 2), (2, None, 3)], "doc_id long, text string, size int")
     rows = sorted(map(tuple, near_duplicates.find_groups(df).collect()), key=str)
