@@ -17,6 +17,7 @@ like the trees above first.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,8 @@ from refinery.llm.inputs import documents
 from refinery.sources.workspace import saved
 
 TOKENS = 64
-TREES = 12
+# Chance that two sets at the wanted similarity part in all trees, at the last level that is used.
+MISSED = 5e-4
 MAX_COMPARED = 256
 # Most shingles that one exact search holds: 8 bytes each, and as much again for its index.
 MAX_SHINGLES = 4_000_000
@@ -125,6 +127,14 @@ def branches(nodes: np.ndarray, tokens: np.ndarray, similarity: float) -> tuple[
     return row, mix(draws[row, token] + np.uint64(1))
 
 
+def independent_trees(levels: int) -> int:
+    """Trees needed for ``MISSED``. With one shared branch a node on average, fewer pairs stay together at every level."""
+    together = 1.0
+    for _ in range(levels):
+        together = 1 - math.exp(-together)
+    return math.ceil(math.log(MISSED) / math.log(1 - together))
+
+
 def branch(df: DataFrame, similarity: float, trees: int) -> DataFrame:
     """Send rows (``node``, ``id``, ``size``, ``tokens``) to child nodes, in ``trees`` independent ways."""
 
@@ -144,7 +154,7 @@ def branch(df: DataFrame, similarity: float, trees: int) -> DataFrame:
 
 def descend(df: DataFrame, similarity: float, levels: int, max_members: int, max_size: int) -> tuple[DataFrame, DataFrame]:
     """Nodes (``node``, ``id``) of two or more rows that keep both limits, and those still larger at the last level."""
-    done, trees = None, TREES
+    done, trees = None, independent_trees(levels)
     for level in range(levels):
         below = saved(branch(df, similarity, trees).select("node", "id", "size"), "paths")
         sizes = below.groupBy("node").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")

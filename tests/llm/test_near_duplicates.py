@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from refinery.llm import near_duplicates
@@ -67,6 +68,24 @@ def test_groups_too_large_for_one_task_are_compared_in_full(spark, monkeypatch):
     assert got == {i: root for i, (_, root) in expected(rows, 3, 85).items()} == {i: i - (i >= 50 and i % 2) for i in range(62)}
 
 
+@pytest.mark.parametrize("levels", [3, 12])
+def test_similar_sets_stay_together_in_deep_trees(levels):
+    """Pairs that agree in 85% of their tokens share a node at the last level of some tree."""
+    rng = np.random.default_rng(4)
+    n = 1000
+    left = rng.integers(0, 1 << 32, (n, near_duplicates.TOKENS), np.uint32)
+    right = np.where(rng.random(left.shape) < 0.85, left, left + np.uint32(1))
+    together = np.zeros(n, bool)
+    for tree in range(near_duplicates.independent_trees(levels)):
+        pair, node = np.arange(n), np.full(n, near_duplicates.mix(np.array([tree], np.uint64))[0])
+        for _ in range(levels):
+            (i, a), (j, b) = (near_duplicates.branches(near_duplicates.mix(node), x[pair], 0.85) for x in (left, right))
+            both = set(zip(pair[i].tolist(), a.tolist())) & set(zip(pair[j].tolist(), b.tolist()))
+            pair, node = np.array([p for p, _ in both], np.int64), np.array([c for _, c in both], np.uint64)
+        together[pair] = True
+    assert (~together).sum() <= 5
+
+
 def test_odd_tables(spark):
     df = spark.createDataFrame([(1, "a b c", 0), (1, "a b c", 1), (None, "a b c", 2), (2, None, 3)], "doc_id long, text string, size int")
     rows = sorted(map(tuple, near_duplicates.find_groups(df).collect()), key=str)
