@@ -4,6 +4,8 @@ Texts become templates: numbers, names (capitalised words inside a sentence) and
 a number turn into typed placeholders, all else into lower-case words. Windows of template
 words are hashed and joined between documents and benchmark. A join partner counts if its
 slots are consistent: equal values on one side stand where equal values stand on the other.
+Windows of plain lower-case words go through the same join, so that short questions and those
+made of numbers or names are found where they stand word for word.
 
 Document windows pass a bitmap of the benchmark's hashes first, so few of them are shuffled.
 The bitmap has a fixed size; a larger benchmark only lets more windows through to the join.
@@ -71,21 +73,25 @@ class Template:
         before = np.concatenate([[END], kinds[:-1]]) if len(kinds) else kinds
         unit = np.isin(kinds, (UNIT, SIGN)) & (before == NUMBER)
         number, name = kinds == NUMBER, (kinds == CAPITAL) & (before != END)
+        self.plain_at = np.flatnonzero((kinds != END) & (kinds != SIGN))
+        self.plain = hashes[self.plain_at]
         self.at = np.flatnonzero((kinds != END) & ((kinds != SIGN) | unit))
         self.slot = (number | unit | name)[self.at]
         self.hashes = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), hashes)))[self.at]
 
-    def windows(self, size: int) -> np.ndarray:
-        """Hashes of all runs of ``size`` template words; 0 where too few words are literal."""
-        n = len(self.at) - size + 1
-        if n <= 0:
+    def windows(self, size: int, plain: bool) -> np.ndarray:
+        """Hashes of all runs of ``size`` plain or template words; 0 where too few template words are literal."""
+        words = self.plain if plain else self.hashes
+        n = len(words) - size + 1
+        if n <= 0 or not size:
             return np.zeros(0, np.uint64)
-        out = np.full(n, size, np.uint64)
+        out = np.full(n, size + (WINDOW + 1) * plain, np.uint64)
         for i in range(size):
-            out = (out ^ self.hashes[i : i + n]) * MIX
+            out = (out ^ words[i : i + n]) * MIX
             out ^= out >> np.uint64(29)
-        literal = np.concatenate([[0], np.cumsum(~self.slot)])
-        out[literal[size:] - literal[:-size] < MIN_LITERALS] = 0
+        if not plain:
+            literal = np.concatenate([[0], np.cumsum(~self.slot)])
+            out[literal[size:] - literal[:-size] < MIN_LITERALS] = 0
         return out
 
     def values(self, start: int, size: int) -> list[str]:
@@ -101,10 +107,11 @@ def templates(texts: pa.Array) -> Iterator[Template]:
         yield Template(t, cache["template tokens"])
 
 
-def window_rows(df: DataFrame, id_col: str, text_col: str, sizes: list[int] | None, bitmap: np.ndarray | None) -> DataFrame:
-    """Windows as (id, hash, slots), one row per distinct pair of hash and slots in a text.
+def window_rows(df: DataFrame, id_col: str, text_col: str, sizes: list[tuple[int, bool]] | None, bitmap: np.ndarray | None) -> DataFrame:
+    """Windows as (id, hash, slots, size, plain, start), plain ones without slots.
 
-    ``sizes``: the window sizes; None takes ``WINDOW`` words, or the whole text if that is shorter.
+    ``sizes``: the window sizes, each for plain or template words, with one row per distinct pair of hash and slots
+    in a text. None takes ``WINDOW`` words, or the whole text if that is shorter, with one row per place in the text.
     ``bitmap``: the slots of hashes worth keeping; None keeps all.
     """
     shared = None if bitmap is None else df.sparkSession.sparkContext.broadcast(bitmap)
@@ -114,41 +121,43 @@ def window_rows(df: DataFrame, id_col: str, text_col: str, sizes: list[int] | No
             rows, found = [], []
             for row, t in enumerate(templates(b.column(1))):
                 own = set()
-                for size in sizes or [min(WINDOW, len(t.at))]:
-                    hashes = t.windows(size)
+                for size, plain in sizes or [(min(WINDOW, len(t.at)), False), (min(WINDOW, len(t.plain)), True)]:
+                    hashes, at = t.windows(size, plain), t.plain_at if plain else t.at
                     keep = hashes != 0
                     if shared is not None:
                         keep &= shared.value[hashes >> np.uint64(64 - BITMAP_BITS)]
-                    own |= {(size, int(hashes[i].astype(np.int64)), tuple(t.values(i, size))) for i in np.flatnonzero(keep)}
+                    own |= {(size, int(hashes[i].astype(np.int64)), () if plain else tuple(t.values(i, size)), plain, 0 if sizes else int(at[i])) for i in np.flatnonzero(keep)}
                 rows += [row] * len(own)
                 found += sorted(own)
-            columns = [b.column(0).take(pa.array(rows, pa.int64())), pa.array([x[1] for x in found], pa.int64()), pa.array([x[2] for x in found], pa.list_(pa.string())), pa.array([x[0] for x in found], pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "slots", "size"])
+            columns = [b.column(0).take(pa.array(rows, pa.int64())), pa.array([x[1] for x in found], pa.int64()), pa.array([x[2] for x in found], pa.list_(pa.string())), pa.array([x[0] for x in found], pa.int32()), pa.array([x[3] for x in found], pa.bool_()), pa.array([x[4] for x in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "slots", "size", "plain", "start"])
 
     texts = df.select(df[id_col].alias("id"), df[text_col].cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, hash long, slots array<string>, size int")
+    return texts.mapInArrow(run, f"id {kind}, hash long, slots array<string>, size int, plain boolean, start long")
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row per document and benchmark item that share template windows with consistent slots.
+    """One row per document and benchmark item that share plain windows, or template windows with consistent slots.
 
-    ``n_windows`` counts them; ``reworded`` is true if no window has the same slot values on both sides.
-    Benchmark texts shorter than ``WINDOW`` words are looked for as a whole, those with fewer than
-    ``MIN_LITERALS`` literal words never. Null and empty texts have no windows; repeated rows count once.
+    ``n_windows`` counts the item's windows that the document has, ``n_templates`` all its template windows with at
+    least ``MIN_LITERALS`` literal words. ``reworded`` is true if no window is the same word for word. Benchmark
+    texts shorter than ``WINDOW`` words are looked for as a whole. Null and empty texts have no windows; repeated
+    rows count once.
     """
     asked = window_rows(benchmark, item_col, item_text_col, None, None).persist()
-    sizes = sorted(r[0] for r in asked.select("size").distinct().collect()) or [WINDOW]
+    sizes = sorted(map(tuple, asked.select("size", "plain").distinct().collect())) or [(WINDOW, True)]
     # At most 2**BITMAP_BITS small integers, whatever the size of the benchmark.
     filled = asked.select(F.shiftrightunsigned("hash", 64 - BITMAP_BITS).cast("int").alias("slot")).distinct().toPandas()["slot"]
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[filled.to_numpy(np.int64)] = True
-    items = asked.select(F.col("id").alias("item"), "hash", F.col("slots").alias("asked"))
+    templates_of = asked.groupBy("id").agg(F.count_distinct(F.when(~F.col("plain"), F.col("start"))).alias("n_templates"))
+    items = asked.join(templates_of, "id").select(F.col("id").alias("item"), "hash", F.col("slots").alias("asked"), F.col("start").alias("place"), "n_templates")
     pairs = window_rows(df, id_col, text_col, sizes, bitmap).join(items, "hash")
     kinds = lambda c: F.size(F.array_distinct(c))
     same = (kinds(F.arrays_zip("slots", "asked")) == kinds("slots")) & (kinds("slots") == kinds("asked"))
     leaks = pairs.where(same).groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col))
-    return leaks.agg(F.count_distinct("hash").alias("n_windows"), (~F.bool_or(F.col("slots") == F.col("asked"))).alias("reworded"))
+    return leaks.agg(F.count_distinct("place").alias("n_windows"), (~F.bool_or(F.col("slots") == F.col("asked"))).alias("reworded"), F.max("n_templates").alias("n_templates"))
 
 
 def find_document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

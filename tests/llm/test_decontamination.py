@@ -36,6 +36,12 @@ def test_slots_must_be_consistent(spark):
     assert leaks(spark, ["so then Ann gives the red ball to Bob again"], [asked]) == {}
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    asked = ["What is 345 + 678?", "Who wrote Hamlet?", SHORT]
+    texts = ["Quiz: what is 345 + 678? Nobody knew.", "He asked: Who wrote Hamlet? She did not say.", "Question: " + SHORT, "What is 345 + 679? Who wrote Othello?"]
+    assert leaks(spark, texts, asked) == {(0, 0): False, (1, 1): False, (2, 2): False}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [QUESTION], [None, ""]) == {}
     assert leaks(spark, [None], [QUESTION]) == {}
