@@ -29,8 +29,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without questions of the benchmark."""
+    """Documents without questions of the benchmark.
+
+    One window found word for word is enough. With other values most of the question must be there, as
+    unrelated sentences about other names and years can share a single window.
+    """
     leaks = decontamination.find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    leaks = leaks.where("NOT reworded OR 2 * n_windows > n_templates")
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
