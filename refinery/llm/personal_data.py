@@ -4,8 +4,8 @@ The patterns find e-mail addresses, IPv4 addresses, card numbers with a valid ch
 and international phone numbers. A linear-chain conditional random field over word shapes
 adds what they miss, such as phone numbers without a country code, mistyped card numbers
 and access keys. It is trained from a small table of labelled sentences. It reads the words
-near a digit or an at sign; words further away are never personal data to it. All windows
-of a batch are decoded together by Viterbi in NumPy.
+near a digit, an at sign, also written out as in "(at)", or a very long run of letters: every
+form in the table has one of them. All windows of a batch are decoded together by Viterbi in NumPy.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TRIGGER = re.compile(r"[0-9@]+")
+TRIGGER = re.compile(r"[0-9@]+|[(\[{](?:at|AT)[)\]}]|[A-Za-z]{24,}+")
+WRITTEN_AT = re.compile(r"[(\[{](?:at|AT)[)\]}]")
 WORD = re.compile(r"\S+")
 RUNS = re.compile(r"(9+|a+|A+)")
 
@@ -52,6 +53,8 @@ key = <key "1eb9c654e721b4f812088970e66a6345cee33dd6"> in the file
 token = <key "6df57b16f87eabefefcab67b433efd90636bb6bd"> expired
 secret = <key "a0b1c2d3e4f5a6b7c8d9e0f1a2b3c4d5e6f7a8b9"> was leaked
 password: <key 9f8e7d6c5b4a39281706f5e4d3c2b1a0> must change
+token = <key "qhZxvKmWtRbLpYcNdGsJfUeAoTiXwBzQ"> was revoked
+secret: <key kqzvxwjhtrbnmplcdfgsyqzkxvwjhtrb> is in the log
 the server at <ip 10.0.0.12:8080> is slow
 open <ip 192.168.1.7/24> on the router
 in 1984 the town had 12,500 people
@@ -121,7 +124,7 @@ def features(word: str) -> list[str]:
     return [
         f"shape {shape(core)[:24]}", f"digits {min(digits, 20)} {bool(letters)}", f"mixed {mixed}",
         f"signs {''.join(sorted({c for c in core if not c.isalnum()}))[:4]}", f"size {min(len(core), 40) // 4} {bool(digits)}",
-        f"at {'@' in core or '(at)' in core}", f"bare {not digits and '@' not in core}",
+        f"at {'@' in core or bool(WRITTEN_AT.search(core))}", f"bare {not TRIGGER.search(core)}",
     ]
 
 
@@ -146,6 +149,8 @@ class Field:
 
     def decode(self, windows: list[list[str]]) -> list[np.ndarray]:
         """The best labels of each window, all windows at once."""
+        if not windows:
+            return []
         cache: dict[str, np.ndarray] = {}
         sizes = np.array([len(w) for w in windows])
         begin = np.cumsum(sizes) - sizes

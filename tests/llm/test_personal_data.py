@@ -41,6 +41,10 @@ def test_field_adds_other_forms_and_leaves_prose_alone():
         "in 1999 about 250 people lived there and 12% moved": [],
         "see section 4.2 on page 17": [],
         "write to a.b@mail.example.org today": ["email"],
+        "please write to nora.berg(at)post.example.org for a copy": ["email"],
+        "ask jan.holm[at]mail.example.com about it": ["email"],
+        "the token = \"wHtKzRqXbVnMcLpJsDfGyUeAoTiZxQkB\" was found": ["key"],
+        "the old mill (at the river) was sold to her brother": [],
     }
     for text, kinds in cases.items():
         assert [KINDS[k] for _, k, _ in find_spans([text], field)[0][1]] == kinds, text
