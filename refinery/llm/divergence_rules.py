@@ -4,7 +4,8 @@ Base rules drop very short texts and texts that mostly repeat themselves. The ot
 compare two histograms of a text, of its character classes and of common function
 words, with those of the corpus's languages. A text whose Jensen-Shannon distance from
 every language is too large is no running prose: tables, shouting, symbol noise. Texts
-below a minimum length are not compared, as their histograms say little.
+below a minimum length are not compared, as their histograms say little, nor are texts in
+a declared language with too few texts to know what is typical of it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ CHARACTER_CLASSES = [r"\p{Lu}", "0-9", r".,;:'\"()?\-", r"!#$%&*+/<=>@\[\\\]^_`{
 MIN_WORDS_COMPARED = 50
 MAX_CHARACTER_DISTANCE = 0.19
 MAX_WORD_DISTANCE = 0.6
-MIN_LANGUAGE_SHARE = 0.01
+# Texts of a language that give stable medians.
+MIN_LANGUAGE_TEXTS = 30
 
 
 def repeated_window_words(hashes: Column) -> Column:
@@ -95,18 +97,18 @@ def distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def language_references(measured: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Typical distributions for each language that holds at least ``MIN_LANGUAGE_SHARE`` of the texts.
+def language_references(measured: DataFrame) -> DataFrame:
+    """One row with the array ``known``: typical distributions of each language with ``MIN_LANGUAGE_TEXTS`` texts.
 
-    Each bin takes its median share over the texts long enough to compare, so junk does not shift it. At most
-    ``1 / MIN_LANGUAGE_SHARE`` short rows reach the driver, however many languages are declared.
+    Each bin takes its median share over the texts long enough to compare, so junk does not shift it. If no
+    language has so many texts, all count.
     """
     typical = lambda c, n: F.array(*[F.percentile_approx(F.get(c, F.lit(i)), 0.5) for i in range(n)]).alias(c)
-    long_enough = measured.where(F.col("n_words") >= MIN_WORDS_COMPARED)
+    long_enough = measured.where((F.col("n_words") >= MIN_WORDS_COMPARED) & F.col("_lang").isNotNull())
     shared = long_enough.select("_lang", shares(F.col("characters")).alias("characters"), shares(F.col("words")).alias("words"))
     by_lang = shared.groupBy("_lang").agg(F.count("*").alias("n"), typical("characters", len(CHARACTER_CLASSES) + 1), typical("words", len(COMMON_WORDS) + 1))
-    kept = by_lang.where(F.col("_lang").isNotNull() & (F.col("n") >= long_enough.count() * MIN_LANGUAGE_SHARE))
-    return [(r[0], r[1]) for r in kept.select(shares(F.col("characters")), shares(F.col("words"))).collect()]
+    every = by_lang.agg(F.collect_list(F.struct(F.col("_lang").alias("lang"), "n", shares(F.col("characters")).alias("characters"), shares(F.col("words")).alias("words"))).alias("every"))
+    return every.select(let(F.filter("every", lambda x: x["n"] >= MIN_LANGUAGE_TEXTS), lambda k: F.when(F.size(k) > 0, k).otherwise(F.col("every"))).alias("known"))
 
 
 def judge_prose(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
@@ -116,15 +118,18 @@ def judge_prose(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
     results, an empty table an empty one. Without declared languages only the base rules apply.
     """
     measured = saved(measures(df, id_col, text_col), "prose-measures")
-    references = language_references(measured)
+    references = saved(language_references(measured), "prose-references")
 
-    def nearest(column: str, k: int) -> Column:
-        known = F.array(*[F.array(*[F.lit(float(x)) for x in r[k]]) for r in references])
-        return let(shares(F.col(column)), lambda p: F.array_min(F.transform(known, lambda q: distance(p, q)))) if references else F.lit(0.0)
+    def nearest(column: str) -> Column:
+        found = let(shares(F.col(column)), lambda p: F.array_min(F.transform("known", lambda x: distance(p, x[column]))))
+        return F.coalesce(found, F.lit(0.0))
 
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    compared = barrier(measured.withColumns({"character_distance": nearest("characters", 0), "word_distance": nearest("words", 1), "base_failed": base_failed}))
-    prose = (F.col("n_words") < MIN_WORDS_COMPARED) | (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
+    compared = barrier(measured.crossJoin(F.broadcast(references)).withColumns({
+        "character_distance": nearest("characters"), "word_distance": nearest("words"), "base_failed": base_failed,
+        "unknown": F.col("_lang").isNotNull() & ~F.exists("known", lambda x: x["lang"] == F.col("_lang")),
+    }))
+    prose = F.col("unknown") | (F.col("n_words") < MIN_WORDS_COMPARED) | (F.col("character_distance") <= MAX_CHARACTER_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE)
     return compared.select(
         F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", (~F.col("base_failed") & prose).alias("kept"), "character_distance", "word_distance",

@@ -48,6 +48,17 @@ def test_symbol_noise_is_no_prose(spark, tables_dir):
     assert judged.where("doc_id >= 0 AND kept").count() > 0.7 * docs.count()
 
 
+def test_rare_languages_are_not_judged_by_others(spark):
+    """Made-up texts: much English, little Chinese, and a single Thai text."""
+    rng = random.Random(5)
+    text = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(n)) for _ in range(80))
+    english = [(i, "The " + text("abcdefghijklmnoprstuvwy", 4) + ".", "en") for i in range(4000)]
+    chinese = [(5000 + i, text("的一是不了人我在有他这中大来上国", 30), "zh") for i in range(35)]
+    rows = [*english, *chinese, (6000, text("กขคงจฉชซ", 30), "th")]
+    judged = judge_prose(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert judged.where("NOT kept").count() == 0
+
+
 def test_no_python_on_executors(spark, tables_dir):
     plan = judge_documents(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
