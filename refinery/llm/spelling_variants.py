@@ -91,8 +91,8 @@ class WordIndex:
         return found, self.whole[first[found]]
 
 
-def span(length, piece: int, pieces: int) -> tuple:
-    """Start and end of one of the spans of words, for lengths as numbers, arrays or columns."""
+def span(length, piece, pieces: int) -> tuple:
+    """Start and end of one of the spans of words, for arrays or columns of lengths and span numbers."""
     divide = (lambda x: F.floor(x / pieces).cast("int")) if isinstance(length, Column) else (lambda x: x // pieces)
     return divide(length * piece), divide(length * (piece + 1))
 
@@ -195,28 +195,25 @@ def routes(words: DataFrame, pieces: int) -> DataFrame:
     """
     size = F.length("word")
 
-    def key(length: Column, piece: int) -> Column:
-        start, end = span(length, piece, pieces)
+    def key(length: Column) -> Column:
+        start, end = span(length, F.col("piece"), pieces)
         fits = (end > start) & (start + length - end <= size)
-        return F.when(fits, F.xxhash64(F.lit(piece), F.left("word", start), F.right("word", length - end)))
+        return F.when(fits, F.xxhash64("piece", F.left("word", start), F.right("word", length - end)))
 
-    own = [key(size, i) for i in range(pieces)]
-    row = lambda k, i, query: F.struct(k.alias("key"), F.lit(i).alias("piece"), F.lit(query).alias("query"))
-    asked = [row(k, i, True) for i, k in enumerate(own)]
-    other = []
-    for i, k in enumerate(own):
-        shorter, longer = key(size - 1, i), key(size + 1, i)
-        other += [row(F.when(~shorter.eqNullSafe(k), shorter), i, False), row(F.when(~longer.eqNullSafe(k) & ~longer.eqNullSafe(shorter), longer), i, False)]
-    return words.select("word", "n", F.explode(F.array(*asked, *other)).alias("r")).select("word", "n", "r.*").where("key IS NOT NULL")
+    own, shorter, longer = key(size), key(size - 1), key(size + 1)
+    row = lambda k, query: F.struct(k.alias("key"), F.lit(query).alias("query"))
+    rows = F.array(row(own, True), row(F.nullif(shorter, own), False), row(F.when(~longer.eqNullSafe(own) & ~longer.eqNullSafe(shorter), longer), False))
+    parts = words.select("word", "n", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
+    return parts.select("word", "n", "piece", F.explode(rows).alias("r")).select("word", "n", "piece", "r.*").where("key IS NOT NULL")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word``, ``n``, ``n_near``, and ``form_n`` and ``form`` of the most frequent near word; ``words`` are distinct."""
-    pieces = 2
+    pieces, longest = 2, words.agg(F.coalesce(F.max(F.length("word")), F.lit(0))).first()[0]
     while True:
         routed = routes(words, pieces)
         rows, largest = routed.groupBy("key").count().agg(F.coalesce(F.sum("count"), F.lit(0)), F.coalesce(F.max("count"), F.lit(0))).first()
-        if largest <= MAX_GROUP or pieces >= 1 << 10:
+        if largest <= MAX_GROUP or pieces > longest:
             break
         pieces *= 2
     columns = "word string, n long, n_near long, form_n long, form string"

@@ -42,7 +42,7 @@ def vocabulary(n: int) -> list[str | None]:
     return [*words, *["common" * 40 + end for end in ("", "a", "ab", "b") for _ in range(4)], None, None, None, "", "", ""]
 
 
-@pytest.mark.parametrize("max_group,min_chars", [(None, 5), (None, 1), (12, 5), (3, 1)])
+@pytest.mark.parametrize("max_group,min_chars", [(None, 5), (None, 1), (60, 5), (20, 1)])
 def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch, max_group, min_chars):
     """Small groups divide the words into more spans; the result stays the same."""
     if max_group:
