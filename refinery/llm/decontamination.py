@@ -5,7 +5,8 @@ a number turn into typed placeholders, all else into lower-case words. Windows o
 words are hashed and joined between documents and benchmark. A join partner counts if its
 slots are consistent: equal values on one side stand where equal values stand on the other.
 Windows of plain lower-case words go through the same join, so that short questions and those
-made of numbers or names are found where they stand word for word.
+made of numbers or names are found where they stand word for word. Items of one or two words,
+such as "Yes.", stand in documents of every kind and are not looked for.
 
 Document windows pass a bitmap of the benchmark's hashes first, so few of them are shuffled.
 The bitmap has a fixed size; a larger benchmark only lets more windows through to the join.
@@ -14,7 +15,8 @@ The bitmap has a fixed size; a larger benchmark only lets more windows through t
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,16 @@ from refinery.sources.tables import table_path
 
 WINDOW = 10
 MIN_LITERALS = 5
+MIN_WORDS = 3
 BITMAP_BITS = 23
 MAX_CACHED_TOKENS = 1 << 18
+TEXTS_AT_ONCE = 200
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?\n%$€£°]")
 UNITS = frozenset("% $ € £ ° mm cm m km g kg t ml l s min h kmh mph ft in lb lbs oz euro euros dollar dollars cent cents pound pounds meter meters metre metres kilometer kilometers gram grams kilogram kilograms liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years".split())
 ENDS = frozenset(".!?\n")
 # Kinds of token: sentence end, word, capitalised word, number, unit, sign that is only a unit.
 END, WORD, CAPITAL, NUMBER, UNIT, SIGN = range(6)
-MIX = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
 
 
 class Tokens(dict):
@@ -63,48 +67,78 @@ class Tokens(dict):
         return n
 
 
-class Template:
-    """The template of one text: a hash per word, and which words are slots."""
-
-    def __init__(self, text: str | None, tokens: Tokens):
-        self.words = TOKEN.findall(text or "")
+def powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out)
+
+
+class Words:
+    """Words of texts that lie end to end: their hashes, texts and places in the texts, and which of them are slots."""
+
+    def __init__(self, hashes: np.ndarray, text: np.ndarray, at: np.ndarray, slot: np.ndarray | None = None):
+        self.text, self.at, self.slot = text, at, slot
+        # The hash of any window is a difference of two prefix sums, moved to the start.
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE, len(hashes)))])
+        self.back = powers(pow(BASE, -1, 1 << 64), len(hashes))
+        self.literals = None if slot is None else np.concatenate([[0], np.cumsum(~slot)])
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words and hashes of all runs of ``size`` words in one text, without those of too few literal words."""
+        n = len(self.text) - size + 1
+        if n <= 0 or size < (1 if self.slot is not None else MIN_WORDS):
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        hashes = (self.sums[size:] - self.sums[:-size]) * self.back[:n] + np.uint64(size + (WINDOW + 1) * (self.slot is None))
+        hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        whole = self.text[:n] == self.text[size - 1 :]
+        if self.slot is not None:
+            whole &= self.literals[size:] - self.literals[:-size] >= MIN_LITERALS
+        first = np.flatnonzero(whole)
+        return first, (hashes ^ hashes >> np.uint64(32))[first]
+
+
+class Templates:
+    """The plain words and the templates of some texts."""
+
+    def __init__(self, texts: Sequence[str | None], tokens: Tokens):
+        found = [TOKEN.findall(t or "") for t in texts]
+        sizes = np.array([len(x) for x in found], np.int64)
+        self.words, self.starts = list(chain.from_iterable(found)), np.cumsum(sizes) - sizes
+        text = np.repeat(np.arange(len(found)), sizes)
         ids = np.fromiter(map(tokens.__getitem__, self.words), np.int64, len(self.words))
         kinds, hashes = tokens.kinds[ids], tokens.hashes[ids]
-        before = np.concatenate([[END], kinds[:-1]]) if len(kinds) else kinds
-        unit = np.isin(kinds, (UNIT, SIGN)) & (before == NUMBER)
+        before = np.roll(kinds, 1)
+        before[self.starts[sizes > 0]] = END
+        unit = (kinds >= UNIT) & (before == NUMBER)
         number, name = kinds == NUMBER, (kinds == CAPITAL) & (before != END)
-        self.plain_at = np.flatnonzero((kinds != END) & (kinds != SIGN))
-        self.plain = hashes[self.plain_at]
-        self.at = np.flatnonzero((kinds != END) & ((kinds != SIGN) | unit))
-        self.slot = (number | unit | name)[self.at]
-        self.hashes = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), hashes)))[self.at]
-
-    def windows(self, size: int, plain: bool) -> np.ndarray:
-        """Hashes of all runs of ``size`` plain or template words; 0 where too few template words are literal."""
-        words = self.plain if plain else self.hashes
-        n = len(words) - size + 1
-        if n <= 0 or not size:
-            return np.zeros(0, np.uint64)
-        out = np.full(n, size + (WINDOW + 1) * plain, np.uint64)
-        for i in range(size):
-            out = (out ^ words[i : i + n]) * MIX
-            out ^= out >> np.uint64(29)
-        if not plain:
-            literal = np.concatenate([[0], np.cumsum(~self.slot)])
-            out[literal[size:] - literal[:-size] < MIN_LITERALS] = 0
-        return out
-
-    def values(self, start: int, size: int) -> list[str]:
-        """What stands in the slots of a window."""
-        return [self.words[self.at[i]].lower() for i in range(start, start + size) if self.slot[i]]
-
-
-def templates(texts: pa.Array) -> Iterator[Template]:
+        plain = np.flatnonzero((kinds != END) & (kinds != SIGN))
+        self.plain = Words(hashes[plain], text[plain], plain)
+        at = np.flatnonzero((kinds != END) & ((kinds != SIGN) | unit))
+        hashes = np.where(number, np.uint64(1), np.where(unit, np.uint64(2), np.where(name, np.uint64(3), hashes)))
+        self.template = Words(hashes[at], text[at], at, (number | unit | name)[at])
+
+    def values(self, first: int, size: int) -> tuple[str, ...]:
+        """What stands in the slots of a template window."""
+        words = self.template
+        return tuple(self.words[words.at[i]].lower() for i in range(first, first + size) if words.slot[i])
+
+    def rows(self, size: int, plain: bool, bitmap: np.ndarray | None) -> Iterator[tuple]:
+        """(text, size, hash, slots, plain, place in the text) of every window that the bitmap lets through."""
+        words = self.plain if plain else self.template
+        first, hashes = words.windows(size)
+        if bitmap is not None:
+            kept = bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]
+            first, hashes = first[kept], hashes[kept]
+        for i, h in zip(first.tolist(), hashes.astype(np.int64).tolist(), strict=True):
+            text = int(words.text[i])
+            yield text, size, h, () if plain else self.values(i, size), plain, int(words.at[i] - self.starts[text])
+
+
+def known_tokens() -> Tokens:
     cache = worker_cache("decontamination")
-    for t in texts.to_pylist():
-        if len(cache.get("template tokens", ())) >= MAX_CACHED_TOKENS or "template tokens" not in cache:
-            cache["template tokens"] = Tokens()
-        yield Template(t, cache["template tokens"])
+    if len(cache.get("template tokens", ())) >= MAX_CACHED_TOKENS or "template tokens" not in cache:
+        cache["template tokens"] = Tokens()
+    return cache["template tokens"]
 
 
 def window_rows(df: DataFrame, id_col: str, text_col: str, sizes: list[tuple[int, bool]] | None, bitmap: np.ndarray | None) -> DataFrame:
@@ -116,21 +150,20 @@ def window_rows(df: DataFrame, id_col: str, text_col: str, sizes: list[tuple[int
     """
     shared = None if bitmap is None else df.sparkSession.sparkContext.broadcast(bitmap)
 
+    def found(texts: list[str | None]) -> list[tuple]:
+        if sizes is None:
+            single = [Templates([t], known_tokens()) for t in texts]
+            return [(i, *row[1:]) for i, t in enumerate(single) for plain, words in ((False, t.template), (True, t.plain)) for row in t.rows(min(WINDOW, len(words.text)), plain, None)]
+        together = Templates(texts, known_tokens())
+        return sorted({(*row[:5], 0) for size, plain in sizes for row in together.rows(size, plain, shared.value)})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows, found = [], []
-            for row, t in enumerate(templates(b.column(1))):
-                own = set()
-                for size, plain in sizes or [(min(WINDOW, len(t.at)), False), (min(WINDOW, len(t.plain)), True)]:
-                    hashes, at = t.windows(size, plain), t.plain_at if plain else t.at
-                    keep = hashes != 0
-                    if shared is not None:
-                        keep &= shared.value[hashes >> np.uint64(64 - BITMAP_BITS)]
-                    own |= {(size, int(hashes[i].astype(np.int64)), () if plain else tuple(t.values(i, size)), plain, 0 if sizes else int(at[i])) for i in np.flatnonzero(keep)}
-                rows += [row] * len(own)
-                found += sorted(own)
-            columns = [b.column(0).take(pa.array(rows, pa.int64())), pa.array([x[1] for x in found], pa.int64()), pa.array([x[2] for x in found], pa.list_(pa.string())), pa.array([x[0] for x in found], pa.int32()), pa.array([x[3] for x in found], pa.bool_()), pa.array([x[4] for x in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "slots", "size", "plain", "start"])
+            for part in (b.slice(i, TEXTS_AT_ONCE) for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+                rows = found(part.column(1).to_pylist())
+                text, size, hashes, slots, plain, place = zip(*rows, strict=True) if rows else [()] * 6
+                columns = [part.column(0).take(pa.array(text, pa.int64())), pa.array(hashes, pa.int64()), pa.array(slots, pa.list_(pa.string())), pa.array(size, pa.int32()), pa.array(plain, pa.bool_()), pa.array(place, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "hash", "slots", "size", "plain", "start"])
 
     texts = df.select(df[id_col].alias("id"), df[text_col].cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -142,8 +175,8 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text
 
     ``n_windows`` counts the item's windows that the document has, ``n_templates`` all its template windows with at
     least ``MIN_LITERALS`` literal words. ``reworded`` is true if no window is the same word for word. Benchmark
-    texts shorter than ``WINDOW`` words are looked for as a whole. Null and empty texts have no windows; repeated
-    rows count once.
+    texts shorter than ``WINDOW`` words are looked for as a whole, those of fewer than ``MIN_WORDS`` not at all. Null and
+    empty texts have no windows; repeated rows count once.
     """
     asked = window_rows(benchmark, item_col, item_text_col, None, None).persist()
     sizes = sorted(map(tuple, asked.select("size", "plain").distinct().collect())) or [(WINDOW, True)]

@@ -5,6 +5,9 @@ token, has few dimensions, and the Hilbert key of that point keeps similar docum
 in one order. Spark sorts the documents by range of that key, and each range fills whole
 sequences in order, cutting documents where a sequence ends. What is left at the end of a
 range goes into sequences whose lengths are powers of two, so nothing is padded.
+
+The limits of the ranges come from a small sample, as when Spark partitions by range itself. Doing
+it here means that the other documents are tokenized once without a copy of their tokens on disk.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.inputs import documents, tokenizer_file, worker_cache
-from refinery.sources.workspace import saved
 
 DIMENSIONS, BITS = 3, 10
 END_ID = 1
+SAMPLED_PER_RANGE = 50
 # About 150 bytes each, so some 80 MB in a Python worker.
 MAX_CACHED_WORDS = 1 << 19
 BLANKS = re.compile(r"[ \t\n\r]+")
@@ -146,12 +149,15 @@ def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str =
             cache[key] = WordIds(model.value)
         return cache[key]
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch], limits: np.ndarray) -> Iterator[pa.RecordBatch]:
         words = cached()
         for b in batches:
             for part in (b.slice(i, 1000) for i in range(0, b.num_rows, 1000)):
-                ids = [words.encode(t) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(curve_keys(ids, words)), pa.array(ids, pa.binary())], ["id", "key", "ids"])
+                ids = [words.encode(t) for t in part.column(2).to_pylist()]
+                # The hash splits documents with one key, such as copies, over several ranges.
+                place = curve_keys(ids, words) << 32 | part.column(1).to_numpy()
+                ranges = pa.array(np.searchsorted(limits, place, "right"), pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), ranges, pa.array(place), pa.array(ids, pa.binary())], ["id", "range", "place", "ids"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind, rows = cached().kind, []
@@ -166,12 +172,17 @@ def pack(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str =
         if rows:
             yield build()
 
-    texts = df.select(df[id_col].alias("id"), df[text_col].cast("string").alias("text"))
+    tie = F.shiftrightunsigned(F.xxhash64(df[id_col]), 32)
+    texts = df.select(df[id_col].alias("id"), tie.alias("tie"), df[text_col].cast("string").alias("text"))
     id_name = texts.schema["id"].dataType.simpleString()
     id_type = pa.string() if id_name == "string" else pa.int32() if id_name == "int" else pa.int64()
-    encoded = saved(texts.mapInArrow(encode, f"id {id_name}, key long, ids binary"), "packing-ids")
-    # The hash splits documents with one key, such as copies, over several ranges.
-    ordered = encoded.withColumn("tie", F.xxhash64("id")).repartitionByRange("key", "tie").sortWithinPartitions("key", "tie")
+    encoded = f"id {id_name}, range int, place long, ids binary"
+    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, SAMPLED_PER_RANGE * n_ranges / max(df.count(), 1))
+    sample = texts.sample(share, seed=1).mapInArrow(lambda batches: encode(batches, np.zeros(0, np.int64)), encoded)
+    places = np.sort(sample.select("place").toPandas()["place"].to_numpy(np.int64))
+    limits = places[np.arange(1, n_ranges) * len(places) // n_ranges] if len(places) else places
+    ordered = texts.mapInArrow(lambda batches: encode(batches, limits), encoded).repartitionById(n_ranges, "range").sortWithinPartitions("place")
     columns = f"id {id_name}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     return ordered.select("id", "ids").mapInArrow(run, columns).withColumnRenamed("id", id_col)
 

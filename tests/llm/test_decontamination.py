@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from refinery.llm.decontamination import find_leaks
 
 # Invented questions.
@@ -42,6 +45,60 @@ def test_short_questions_are_found_word_for_word(spark):
     assert leaks(spark, texts, asked) == {(0, 0): False, (1, 1): False, (2, 2): False}
 
 
+def test_words_that_stand_everywhere_are_not_looked_for(spark):
+    assert leaks(spark, ["Yes. No, yes. Paris is a city.", "yes"], ["Yes.", "Paris", "No, yes.", "Is a city?"]) == {(0, 3): False}
+
+
+def parts(text: str) -> tuple[list, list]:
+    """Plain words and template words as (place, word or kind of slot, value of the slot)."""
+    plain, template, before = [], [], "."
+    for place, word in enumerate(re.findall(r"[A-Za-z]+|[0-9]+|[.%]", text)):
+        number, unit = word.isdigit(), word in ("km", "%")
+        if word not in (".", "%"):
+            plain.append((place, word.lower(), None))
+        if unit and before.isdigit():
+            template.append((place, "<unit>", word))
+        elif number or word.istitle() and before != ".":
+            template.append((place, "<number>" if number else "<name>", word.lower()))
+        elif word not in (".", "%"):
+            template.append((place, word.lower(), None))
+        before = word
+    return plain, template
+
+
+def compared(text: str, item: str) -> tuple[int, bool] | None:
+    """Places of the item's windows that the text has, and whether all of them are reworded, by trying all pairs."""
+    places, same = set(), False
+    for have, want, template in zip(parts(text), parts(item), (False, True), strict=True):
+        size = min(10, len(want))
+        if size < 3 and not template:
+            continue
+        for i in range(len(want) - size + 1):
+            w = want[i : i + size]
+            if template and sum(v is None for *_, v in w) < 5:
+                continue
+            for j in range(len(have) - size + 1):
+                h = have[j : j + size]
+                slots = [(x[2], y[2]) for x, y in zip(w, h, strict=True) if x[2] is not None]
+                if [x[1] for x in w] == [x[1] for x in h] and len(set(slots)) == len({a for a, _ in slots}) == len({b for _, b in slots}):
+                    places.add(w[0][0])
+                    same |= all(a == b for a, b in slots)
+    return (len(places), not same) if places else None
+
+
+def test_random_texts_equal_a_comparison_of_all_windows(spark):
+    """Invented texts of few words, so that windows recur with equal and with other values."""
+    rng = random.Random(11)
+    phrases = ["then {n} goes {k} km", "the red mill of {n} stands", "{n} and {n} wait", "by the old river", "{k} % of it", "so it is ."]
+    fill = lambda: " ".join(re.sub("{.}", lambda m: rng.choice(["Tom", "Ann", "Bob"] if m[0] == "{n}" else ["3", "12", "7"]), rng.choice(phrases)) for _ in range(rng.randrange(1, 9)))
+    texts, items = [fill() for _ in range(150)], [fill() for _ in range(25)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    got = {(r.doc_id, r.item_id): (r.n_windows, r.reworded) for r in found}
+    expected = {(i, j): hit for i, t in enumerate(texts) for j, q in enumerate(items) if (hit := compared(t, q))}
+    assert got == expected and {reworded for _, reworded in got.values()} == {True, False}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, [QUESTION], [None, ""]) == {}
     assert leaks(spark, [None], [QUESTION]) == {}
