@@ -3,35 +3,40 @@
 The patterns find e-mail addresses, IPv4 addresses, card numbers with a valid check digit
 and international phone numbers. A linear-chain conditional random field over word shapes
 adds what they miss, such as phone numbers without a country code, mistyped card numbers
-and access keys. It is trained from a small table of labelled sentences. It reads the words
-near a digit, an at sign, also written out as in "(at)", or a very long run of letters: every
-form in the table has one of them. All windows of a batch are decoded together by Viterbi in NumPy.
+access keys and addresses that are spelled out. It is trained from a small table of labelled
+sentences and reads every word. Many texts are decoded together by Viterbi in NumPy.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.inputs import documents
+from refinery.llm.inputs import documents, worker_cache
 
 KINDS = ("email", "ip", "card", "phone", "key")
-NEAR = 3
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]+|[(\[{](?:at|AT)[)\]}]|[A-Za-z]{24,}+")
-WRITTEN_AT = re.compile(r"[(\[{](?:at|AT)[)\]}]")
-WORD = re.compile(r"\S+")
+WRITTEN_AT = re.compile(r"[(\[{](?:at|AT)[)\]}]|\s(?:at|AT)\s")
+# What lies between blanks; an address with its signs written as words is one word.
+SPELLED = r"\S+\s(?:at|AT)\s(?!the\s|a\s)[\w-]+(?:\s(?:dot|DOT)\s[\w-]+)+"
+WORD = re.compile(rf"{SPELLED}|\S+")
 RUNS = re.compile(r"(9+|a+|A+)")
+# Words that introduce a key tell more than their shape.
+TELLING = frozenset("key token secret password".split())
+CHARS_AT_ONCE = 1 << 21
+MAX_CACHED_WORDS = 1 << 18
 
 # All addresses, numbers and keys below are made up for training; <kind ...> marks what to find.
 EXAMPLES = """
@@ -57,6 +62,30 @@ token = <key "qhZxvKmWtRbLpYcNdGsJfUeAoTiXwBzQ"> was revoked
 secret: <key kqzvxwjhtrbnmplcdfgsyqzkxvwjhtrb> is in the log
 the server at <ip 10.0.0.12:8080> is slow
 open <ip 192.168.1.7/24> on the router
+please write to <email mara at mail dot example dot org> for details
+ask <email tom.lund at example dot com> about the lease
+you reach her under <email jan at post dot example dot net> until monday
+token = <key "kqZxWvJhTrBn"> was revoked
+the password: <key xKqvZtRw> must change
+secret = <key "QwRtZpLkJhGf"> was leaked
+she looked at the dot on the map and at the door
+there was a red dot at the end of the line
+he lost the key of the house at the station
+the secret of the old mill was a token of love
+the password was long and she wrote it down
+they met at noon at the market dot and all
+far far far away they sat and sang and sang and sang again
+Ma Ma calls calls calls Calls the the the children
+erhest anthon heingnd paeauan. steinie schlichach
+Der Mann geht mit seiner Tochter nach Hause, und alle warten.
+La maison était très grande, mais personne ne vivait là.
+El río corre despacio por el valle; nadie lo oye.
+He came home. "Who is there?" she asked, and nobody answered!
+THE OLD MILL WAS SOLD TO HER BROTHER
+Free internationally recognised administrations notwithstanding
+so (as they said) the well-known half-open doors - all of them - were shut
+McDonald and O'Brien wrote JavaScript for the YouTube channel
+a b c d e f g
 in 1984 the town had 12,500 people
 chapter 12 begins on page 345 of the book
 version 3.0 came out in May 2019
@@ -112,10 +141,43 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
 
 def shape(word: str) -> str:
     """Letters and digits by class with the length of their runs: ``Ab-2020`` gives ``A1a1-94``."""
-    plain = "".join("9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word[:64])
+    plain = "".join("9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
     return RUNS.sub(lambda m: f"{m[0][0]}{min(len(m[0]), 20)}", plain)
 
 
+def words_of(text: str) -> list[str]:
+    return WORD.findall(text) if " dot " in text.lower() else text.split()
+
+
+class Classes(dict):
+    """Characters by what the shape of a word tells of them."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        self[code] = "9" if "0" <= c <= "9" else "A" if c.isupper() else "a" if c.isalpha() else c
+        return self[code]
+
+
+class KnownWords(dict):
+    """Words by number of their row in a table of scores; words of one shape share a row."""
+
+    def __init__(self, field: Field):
+        super().__init__()
+        self.field, self.classes, self.shapes = field, Classes(), {}
+        self.table = np.zeros((1 << 10, 3, len(field.moves)), np.float32)
+
+    def __missing__(self, word: str) -> int:
+        special = TELLING.intersection(re.split(r"\W+", word)) or WRITTEN_AT.search(word)
+        kind = word if special else word.translate(self.classes)
+        row = self.shapes.setdefault(kind, len(self.shapes))
+        if row == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        if row == len(self.shapes) - 1:
+            self.table[row] = self.field.added(word)
+        self[word] = row
+        return row
+
+
 def features(word: str) -> list[str]:
     """Shape features of one word."""
     core = word.strip(".,;:!?\"'()<>[]{}$%&*#")
@@ -125,6 +187,8 @@ def features(word: str) -> list[str]:
         f"shape {shape(core)[:24]}", f"digits {min(digits, 20)} {bool(letters)}", f"mixed {mixed}",
         f"signs {''.join(sorted({c for c in core if not c.isalnum()}))[:4]}", f"size {min(len(core), 40) // 4} {bool(digits)}",
         f"at {'@' in core or bool(WRITTEN_AT.search(core))}", f"bare {not TRIGGER.search(core)}",
+        f"word {core if core in TELLING else ''} {word[-1:] if word[-1:] in ':=' else ''}",
+        f"turns {min(sum(a.islower() and b.isupper() for a, b in pairwise(core)), 3)}",
     ]
 
 
@@ -136,34 +200,57 @@ class Field:
     weights: np.ndarray
     moves: np.ndarray
 
-    def emissions(self, words: list[str], cache: dict[str, np.ndarray] | None = None) -> np.ndarray:
+    def emissions(self, words: list[str]) -> np.ndarray:
         """What the shape of every word adds to the label scores of the word before, itself and the word after."""
-        n = len(self.moves)
-        out, cache = np.zeros((len(words), 3, n)), {} if cache is None else cache
-        for i, w in enumerate(words):
-            if w not in cache:
-                own = features(w)
-                cache[w] = np.stack([sum((self.weights[self.index[k]] for f in own if (k := f"{where} {f}") in self.index), np.zeros(n)) for where in (-1, 0, 1)])
-            out[i] = cache[w]
-        return out
-
-    def decode(self, windows: list[list[str]]) -> list[np.ndarray]:
-        """The best labels of each window, all windows at once."""
-        if not windows:
-            return []
-        cache: dict[str, np.ndarray] = {}
-        sizes = np.array([len(w) for w in windows])
-        begin = np.cumsum(sizes) - sizes
-        part = self.emissions([w for ws in windows for w in ws], cache)
-        score = part[:, 1].copy()
-        inner = np.ones(len(score), bool)
-        inner[begin] = False
-        after = np.flatnonzero(inner)
+        cache = worker_cache("personal data")
+        own = hash(self.weights.tobytes())
+        if cache.get("field") != own or len(cache["words"]) > MAX_CACHED_WORDS:
+            cache.update(field=own, words=KnownWords(self))
+        rows = np.fromiter(map(cache["words"].__getitem__, words), np.int64, len(words))
+        return cache["words"].table[rows]
+
+    def added(self, word: str) -> np.ndarray:
+        own = features(word)
+        rows = [[self.index[k] for f in own if (k := f"{place} {f}") in self.index] for place in (-1, 0, 1)]
+        return np.stack([self.weights[r].sum(axis=0) for r in rows])
+
+    def decode(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """The best labels of each text's words, all texts at once.
+
+        A word whose score for label 0 is ahead by more than its neighbours can make up has that label in every best
+        labelling. Such words part the texts into short stretches, which are decoded side by side.
+        """
+        sizes = np.array([len(words) for words in texts], np.int64)
+        labels = np.zeros(int(sizes.sum()), np.int8)
+        if not len(labels):
+            return [labels[:0] for _ in texts]
+        part = self.emissions(list(chain.from_iterable(texts)))
+        score = part[:, 1].astype(float)
+        joined = np.ones(len(score), bool)  # to the word before
+        joined[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+        after = np.flatnonzero(joined)
         score[after] += part[after - 1, 2]
         score[after - 1] += part[after, 0]
+        moves = self.moves
+        through = (moves[:, :, None] + moves[None] - moves[:, :1, None] - moves[None, :1]).max(axis=(0, 2))
+        at_an_end = np.maximum((moves - moves[:, :1]).max(axis=0), (moves - moves[:1]).max(axis=1))
+        open_words = np.flatnonzero((score[:, :1] - score <= np.maximum(np.maximum(through, at_an_end), 0))[:, 1:].any(axis=1))
+        if len(open_words):
+            first = np.concatenate([[True], (np.diff(open_words) > 1) | ~joined[open_words[1:]]])
+            begin = np.flatnonzero(first)
+            length = np.diff(np.append(begin, len(open_words)))
+            start, end = open_words[begin], open_words[begin + length - 1]
+            score[start] += np.where(joined[start][:, None], moves[0], 0)
+            followed = np.append(joined[1:], False)[end]
+            score[end] += np.where(followed[:, None], moves[:, 0], 0)
+            labels[open_words] = self.best(score[open_words], begin, length)
+        return np.split(labels, np.cumsum(sizes)[:-1])
+
+    def best(self, score: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Viterbi's labels of stretches that lie end to end."""
         came = np.zeros(score.shape, np.int8)
         order = np.argsort(-sizes, kind="stable")
-        for j in range(1, int(sizes.max(initial=0))):
+        for j in range(1, int(sizes.max())):
             at = begin[order[: np.searchsorted(-sizes[order], -j)]] + j
             ways = score[at - 1][:, :, None] + self.moves
             came[at] = ways.argmax(axis=1)
@@ -171,17 +258,17 @@ class Field:
         labels = np.zeros(len(score), np.int8)
         last = begin + sizes - 1
         labels[last] = score[last].argmax(axis=1)
-        for j in range(1, int(sizes.max(initial=0))):
+        for j in range(1, int(sizes.max())):
             at = last[order[: np.searchsorted(-sizes[order], -j)]] - j
             labels[at] = came[at + 1, labels[at + 1]]
-        return np.split(labels, begin[1:])
+        return labels
 
 
 def read_example(line: str) -> tuple[list[str], list[int]]:
     """Words and labels of a sentence with marks such as ``<phone 555 0142>``."""
     words, labels = [], []
     for plain, kind, marked in re.findall(r"([^<]+)|<(\w+) ([^>]+)>", line):
-        new = (plain or marked).split()
+        new = words_of(plain or marked)
         words += new
         labels += [KINDS.index(kind) + 1 if kind else 0] * len(new)
     return words, labels
@@ -223,42 +310,50 @@ def train(examples: Iterable[str] = EXAMPLES, rounds: int = 150, rate: float = 0
     return Field(index, weights, moves)
 
 
-def find_spans(texts: Iterable[str | None], field: Field) -> list[tuple[list, list]]:
-    """For each text the pattern matches and all spans, as (start, kind, end) in order."""
-    out, windows, places = [], [], []
+def together(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of bounded size; a longer text is a group of its own. Null texts are empty ones."""
+    group, size = [], 0
     for text in texts:
-        base = patterns(text) if text else []
-        out.append((base, list(base)))
-        triggers = [m.start() for m in TRIGGER.finditer(text)] if text else []
-        if not triggers:
-            continue
-        words = [m.span() for m in WORD.finditer(text)]
-        hit = np.unique(np.searchsorted([a for a, _ in words], triggers, side="right") - 1)
-        for group in np.split(hit, np.flatnonzero(np.diff(hit) > 2 * NEAR) + 1):
-            spans = words[max(group[0] - NEAR, 0) : group[-1] + NEAR + 1]
-            windows.append([text[a:b] for a, b in spans])
-            places.append((len(out) - 1, text, spans))
-    for labels, (row, text, spans) in zip(field.decode(windows), places, strict=True):
-        base, every = out[row]
-        if base:  # words that a pattern has matched are settled
-            starts, ends = np.array([a for a, _, _ in base]), np.maximum.accumulate([b for _, _, b in base])
-            last = np.searchsorted(starts, [b for _, b in spans]) - 1
-            labels[(last >= 0) & (ends[last] > [a for a, _ in spans])] = 0
-        i = 0
-        while i < len(spans):
-            j = i + 1
-            while j < len(spans) and labels[j] == labels[i]:
-                j += 1
-            if labels[i]:
-                start, end = spans[i][0], spans[j - 1][1]
-                while start < end and not (text[start].isalnum() or text[start] in "(+"):
-                    start += 1
-                while start < end and not text[end - 1].isalnum():
-                    end -= 1
-                if start < end and TRIGGER.search(text, start, end):
-                    every.append((start, int(labels[i]) - 1, end))
-            i = j
-    return [(base, sorted(every)) for base, every in out]
+        text = text or ""
+        if group and size + len(text) > CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+def labelled_spans(text: str, labels: np.ndarray, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Runs of words with one label, without the signs around them."""
+    spans = np.array([m.span() for m in WORD.finditer(text)])
+    if base:  # words that a pattern has matched are settled
+        starts, ends = np.array([a for a, _, _ in base]), np.maximum.accumulate([b for _, _, b in base])
+        last = np.searchsorted(starts, spans[:, 1]) - 1
+        labels = np.where((last >= 0) & (ends[last] > spans[:, 0]), 0, labels)
+    turns = np.flatnonzero(np.diff(labels, prepend=-1, append=-1))
+    for first, end in pairwise(turns.tolist()):
+        if labels[first]:
+            a, b = int(spans[first, 0]), int(spans[end - 1, 1])
+            while a < b and not (text[a].isalnum() or text[a] in "(+"):
+                a += 1
+            while a < b and not text[b - 1].isalnum():
+                b -= 1
+            if a < b:
+                yield a, int(labels[first]) - 1, b
+
+
+def find_spans(texts: Iterable[str | None], field: Field) -> list[tuple[list, list]]:
+    """For each text the pattern matches and all spans, as (start, kind, end) in order; the field reads every word."""
+    out = []
+    for group in together(texts):
+        filled = [text for text in group if text and not text.isspace()]
+        decoded = iter(field.decode([words_of(text) for text in filled]))
+        for text in group:
+            base = patterns(text) if text else []
+            labels = next(decoded) if text and not text.isspace() else np.zeros(0, np.int8)
+            out.append((base, sorted([*base, *labelled_spans(text, labels, base)]) if labels.any() else base))
+    return out
 
 
 def listed(spans: list[tuple[int, int, int]]) -> str:

@@ -113,8 +113,9 @@ def train(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def measure(text: pd.Series) -> pd.Series:
         return pd.Series(list(statistics(text)))
 
-    # The ids are bounded by max_labelled, so the texts stay where they are.
-    rows = texts.join(F.broadcast(chosen), "_id").select("_id", "label", measure("text").alias("x")).collect()
+    # The ids are bounded by max_labelled, so the texts stay where they are; repeated rows count once.
+    known = texts.join(F.broadcast(chosen), "_id").groupBy("_id", "label").agg(F.min("text").alias("text"))
+    rows = known.select("_id", "label", measure("text").alias("x")).collect()
     rows.sort(key=lambda r: (r["_id"], r["x"]))
     x = np.array([r["x"] for r in rows], float).reshape(len(rows), N_KINDS + 7)
     return grow(x, np.array([r["label"] for r in rows], float))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -31,6 +33,15 @@ def test_one_shared_template_window_is_no_leak(spark, scratch_dir):
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir).collect()] == [0]
 
 
+def test_other_columns_pass_unchanged(spark, odd_dir):
+    """Names that the operators use for their own columns, and no column for the length."""
+    docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).select("doc_id", "text", *[F.lit(7).alias(c) for c in ("personal", "score", "predicted", "hash")])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, odd_dir)
+        assert out.schema.simpleString() == docs.schema.simpleString()
+        assert out.select("personal", "score", "predicted", "hash").distinct().collect() == [(7, 7, 7, 7)]
+
+
 def test_stages_take_empty_tables(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:

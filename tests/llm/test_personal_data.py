@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise, product
 
 from refinery.llm.personal_data import KINDS, find_spans, luhn, patterns, train, with_personal_data
 
@@ -45,11 +46,27 @@ def test_field_adds_other_forms_and_leaves_prose_alone():
         "ask jan.holm[at]mail.example.com about it": ["email"],
         "the token = \"wHtKzRqXbVnMcLpJsDfGyUeAoTiZxQkB\" was found": ["key"],
         "the old mill (at the river) was sold to her brother": [],
+        "please write to nora at mail dot example dot org for a copy": ["email"],
+        "you can ask jan.holm at example dot net about it": ["email"],
+        "the token = \"zPqXwLkVtRbD\" was found": ["key"],
+        "he looked at the dot at the end of the page": [],
     }
     for text, kinds in cases.items():
         assert [KINDS[k] for _, k, _ in find_spans([text], field)[0][1]] == kinds, text
 
 
+def test_decoding_finds_the_best_of_all_labellings():
+    """Against the score of every labelling of short texts."""
+    field, rng = train(), random.Random(8)
+    words = ["call", "(555)", "010-1234", "key", "=", "a0b1c2d3e4f5a6b7c8d9e0f1a2", "a at b dot c", "Tom", "the", "went"]
+    texts = [[rng.choice(words) for _ in range(rng.randrange(1, 6))] for _ in range(30)]
+    for text, labels in zip(texts, field.decode(texts), strict=True):
+        part = field.emissions(text)
+        own = [part[i, 1] + (part[i - 1, 2] if i else 0) + (part[i + 1, 0] if i + 1 < len(text) else 0) for i in range(len(text))]
+        score = lambda ls: sum(own[i][x] for i, x in enumerate(ls)) + sum(field.moves[a, b] for a, b in pairwise(ls))
+        assert score(labels) > max(map(score, product(range(len(KINDS) + 1), repeat=len(text)))) - 1e-4
+
+
 def test_texts_are_masked_and_odd_rows_pass(spark):
     df = spark.createDataFrame([(1, "é mail x@y.org now", "a"), (2, None, "b"), (3, "", "c"), (1, "10.0.0.1", "d")], "doc_id long, text string, spans string")
     rows = {r.spans: r.personal for r in with_personal_data(df).collect()}
