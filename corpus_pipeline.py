@@ -16,10 +16,15 @@ from refinery.sources.tables import table_path
 from refinery.sources.workspace import saved
 
 
+def beside_text(docs: DataFrame) -> DataFrame:
+    """The text, and the whole row as one column, so that no name can clash with what an operator adds."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels of the whole corpus."""
     trees = quality_trees.train(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "labels")))
-    return quality_trees.with_quality(docs, trees).where("predicted = 1").select(docs.columns)
+    return quality_trees.with_quality(beside_text(docs), trees).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +46,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, personal data replaced by its kind in square brackets."""
-    masked = personal_data.with_personal_data(docs).withColumn("text", F.col("personal.masked"))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = personal_data.with_personal_data(beside_text(docs))
+    masked = F.col("personal.masked")
+    new = {"text": masked, "n_chars": F.length(masked)}
+    columns = [new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns]
+    return found.select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
