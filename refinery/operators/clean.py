@@ -44,7 +44,8 @@ def normalize_whitespace(df: DataFrame, text_col: str = "text", collapse: bool =
 
 
 @F.pandas_udf(StringType())
-def _unescape_html(s: pd.Series) -> pd.Series:
+def unescape_html(s: pd.Series) -> pd.Series:
+    """Decode HTML5 character references once."""
     return s.map(lambda x: html.unescape(x) if isinstance(x, str) else x)
 
 
@@ -59,7 +60,7 @@ def decode_entities_expr(text) -> Column:
     Only texts holding ``&`` are sent to Python; the rest bypass the UDF.
     """
     t = col_of(text)
-    decoded = F.coalesce(_unescape_html(F.when(F.instr(t, "&") > 0, t)), t)
+    decoded = F.coalesce(unescape_html(F.when(F.instr(t, "&") > 0, t)), t)
     return F.regexp_replace(decoded, BR_TAG, "\n")
 
 

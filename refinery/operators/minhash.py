@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from refinery.functions.text import col_of, let, words
 
 MASK32 = 1 << 32
+# Tasks over which the copies of one text are spread.
+SALTS = 32
 # Mersenne prime 2^31 - 1: slot hashes are residues modulo it.
 PRIME31 = (1 << 31) - 1
 
@@ -209,22 +211,28 @@ def losers(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float =
 def matched(sigs: DataFrame, id_col: str, num_perm: int = 10, threshold: float = 0.8) -> DataFrame:
     """Ids that have any partner (lower or higher id) agreeing in enough slots."""
     m = min_agree(num_perm, threshold)
-    keyed = sigs.select(F.col(id_col), F.explode(subset_keys(F.col("signature"), num_perm, m)).alias("_key"))
-    stats = keyed.groupBy("_key").agg(F.min(id_col).alias("_lo"), F.max(id_col).alias("_hi"))
-    return (
-        keyed.join(stats, "_key")
-        .filter((F.col("_lo") < F.col(id_col)) | (F.col("_hi") > F.col(id_col)))
-        .select(id_col)
-        .distinct()
-    )
+    g = groups(sigs, id_col)
+    # Copies match each other; all others have a signature of their own, so one row per signature has the keys.
+    reps = g.filter(F.col(id_col) == F.col("rep"))
+    keyed = reps.select(F.col(id_col), F.explode(subset_keys(F.col("signature"), num_perm, m)).alias("_key"))
+    shared = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return g.filter("copied").select(id_col).union(keyed.join(shared, "_key").select(id_col)).distinct()
 
 
 def groups(sigs: DataFrame, id_col: str) -> DataFrame:
-    """``(id, rep)``: each document with the smallest id of its identical-signature group."""
-    gk = F.xxhash64(F.col("signature"))
-    keyed = sigs.select(F.col(id_col), F.col("signature"), gk.alias("_g"))
-    reps = keyed.groupBy("_g", "signature").agg(F.min(id_col).alias("rep"))
-    return keyed.join(reps, ["_g", "signature"]).select(id_col, "rep", "signature")
+    """``(id, rep, signature, copied)``: each document with the smallest id of its identical-signature group.
+
+    ``copied`` tells whether the group has several members. Only such groups are joined back, each under
+    ``SALTS`` keys, so the copies of one text go to as many tasks.
+    """
+    keyed = sigs.select(F.col(id_col), F.col("signature"), F.xxhash64("signature").alias("_g"))
+    reps = keyed.groupBy("_g", "signature").agg(F.min(id_col).alias("rep"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    reps = reps.select("_g", F.col("signature").alias("_sig"), "rep", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int"))
+    same = (keyed["_g"] == reps["_g"]) & (keyed["_salt"] == reps["_salt"]) & (F.col("signature") == F.col("_sig"))
+    return keyed.join(reps, same, "left").select(
+        id_col, F.coalesce("rep", id_col).alias("rep"), "signature", F.col("rep").isNotNull().alias("copied")
+    )
 
 
 def candidate_pairs(

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.text import BOUNDARY, col_of, let
+from refinery.functions.text import BOUNDARY, WORD, col_of, let
 
 
 @dataclass(frozen=True)
@@ -178,10 +178,17 @@ EMAIL = Rule(
     "email", r"(?:(?<![A-Za-z0-9.+_\-])|\G)[A-Za-z0-9.+_\-]++@[A-Za-z0-9.+_\-]+\.[A-Za-z]+"
 )
 # URL: optional scheme; lower-case host ending in a 2-6 letter label, or IPv4;
-# optional port; '/' path segments of word characters, '.' and '-'.
+# optional port; '/' path segments of word characters, '.' and '-'. A run of host characters is tried
+# once, from its first word boundary: at its start, after the signs it starts with, or before its first
+# sign where a word begins in front of it. After 32 such characters, and
+# right after a match, every boundary is tried.
+_HOST_START = (
+    r"(?:\G|(?<![0-9a-z.\-])|(?<=(?:\A|[^\p{L}\p{N}_.\-])[.\-]{1,31})|(?<=[.\-]{32})"
+    r"|(?=[.\-])(?:(?<=[\p{L}\p{N}_&&[^0-9a-z]][0-9a-z]{0,31})|(?<=[0-9a-z]{32})))"
+)
 URL = Rule(
     "url",
-    rf"{BOUNDARY}(?:https?://)?(?:[0-9a-z.\-]+\.[a-z]{{2,6}}|{_IPV4})(?::[0-9]{{1,5}})?"
+    rf"{BOUNDARY}(?:https?://)?(?:{_HOST_START}[0-9a-z.\-]+\.[a-z]{{2,6}}|{_IPV4})(?::[0-9]{{1,5}})?"
     rf"(?:/[\p{{L}}\p{{N}}_./\-]*)?{BOUNDARY}",
 )
 EMAIL_URL_RULES = [EMAIL, URL]
@@ -251,5 +258,26 @@ COIN_RULE = Rule("coin", rf"{BOUNDARY}[13][a-km-zA-HJ-NP-Z1-9]{{25,34}}{BOUNDARY
 CRED_URL_RULE = Rule("url", rf"{BOUNDARY}https?://(?:[^\s/@]+:[^\s/@]+@[^\s]+|[^\s?]+\?[^\s]+)")
 IDENTIFIER_RULES = {"ip": IP_RULE, "zip": ZIP_RULE, "coin": COIN_RULE, "url": CRED_URL_RULE}
 
+# IPv6 addresses: eight groups, or fewer with '::' for at least one group of zeros; the last two may be
+# written as an IPv4 address. '::' alone is none. An address is a whole run of letters, digits, '_', ':' and
+# dots before digits, so times and longer runs are none.
+_GROUP = "[0-9A-Fa-f]{1,4}"
+
+
+def _up_to(n: int) -> str:
+    """At most ``n`` groups, the last two perhaps as IPv4."""
+    plain = rf"{_GROUP}(?::{_GROUP}){{0,{n - 1}}}"
+    return rf"(?:(?:{_GROUP}:){{0,{n - 2}}}{_IPV4}|{plain})?" if n > 1 else f"(?:{plain})?" if n else ""
+
+
+_RUN_END = rf"(?!{WORD}|:|\.[0-9])"
+_FULL = rf"(?:{_GROUP}:){{6}}(?:{_IPV4}|{_GROUP}:{_GROUP})"
+_SHORT = "|".join(rf"{_GROUP}(?::{_GROUP}){{{n - 1}}}::{_up_to(7 - n)}{_RUN_END}" for n in range(1, 8))
+_IPV6 = rf"(?:{_FULL}{_RUN_END}|{_SHORT}|::(?=[0-9A-Fa-f]){_up_to(7)}{_RUN_END})"
+IPV6_RULES = [
+    Rule("url", rf"https?://\[{_IPV6}\](?::[0-9]{{1,5}})?(?:/[\p{{L}}\p{{N}}_./\-]*)?"),
+    Rule("ip", rf"(?<!{WORD}|:)(?:(?<!\.)|(?![0-9])){_IPV6}"),
+]
+
 # An ISO-style date, not touching other digits.
 DATE_RULE = Rule("date", r"(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])")

@@ -16,10 +16,10 @@ from refinery.functions.text import NON_WORD, WORD, WS, col_of, let
 
 # End-of-sentence marks: Latin, Devanagari, CJK, Arabic.
 EOS_MARKS = "[.?!।|。！？⋯…؟]"
-# Paragraph separators: end marks, optional whitespace and a newline, then
-# any number of (optional whitespace, newline); or a blank line.
-PARAGRAPH_SEP_EOS = rf"{EOS_MARKS}+{WS}*\n(?:{WS}*\n)*|\n(?:{WS}*\n)+"
-PARAGRAPH_SEP_BLANK = rf"\n(?:{WS}*\n)+"
+# Paragraph separators: end marks and whitespace up to its last newline, or a blank
+# line. A run of marks is tried once, from its first mark.
+PARAGRAPH_SEP_BLANK = rf"\n{WS}*\n"
+PARAGRAPH_SEP_EOS = rf"(?<!{EOS_MARKS}){EOS_MARKS}++{WS}*\n|{PARAGRAPH_SEP_BLANK}"
 
 # Line breaks that end a sentence piece (CR LF counts once; a lone CR does not).
 _LINE_BREAKS = r"\r\n|\n|\t|\x0B|\f"

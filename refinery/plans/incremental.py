@@ -1,6 +1,6 @@
 """Batch jobs that keep state between runs: validation with a quarantine,
-shard-by-shard refining with a ledger, url-keyed upserts, and exact
-deduplication against everything seen before.
+shard-by-shard refining with a ledger, url-keyed upserts, and exact and
+near-duplicate removal against everything seen before.
 
 State lives in a folder given by the caller (on a cluster, a shared file
 system).  Every commit is a whole folder written under a temporary name and
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from refinery.functions.text import WS
+from refinery.operators import minhash
 from refinery.operators.dedup_exact import KEY_COLS, with_text_key
 from refinery.plans.quality import basic_gate
 from refinery.sources import tables
@@ -229,6 +230,55 @@ def incremental_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_against_seen(spark, docs, new_work_dir(spark, "incremental_exact_dedup"))
 
 
+# ---------------------------------------------------------------- incremental near duplicates
+
+
+def near_dedup_against_seen(spark: SparkSession, docs: DataFrame, state_dir: str, num_perm: int = 10,
+                            threshold: float = 0.8, seed: int = 1) -> DataFrame:
+    """Remove near duplicates from shard batches, in ascending order, against all earlier batches.
+
+    A record is emitted unless it matches one of an earlier batch, emitted or not, or one with a smaller doc_id in
+    its own batch. Records without text match nothing.
+
+    ``state_dir/index/part=N`` lists the subset keys of batch N's signatures, each once: two records match exactly
+    when they share one (see ``operators.minhash``). A new batch signs its own texts and looks its keys up there, so
+    earlier texts are neither read nor signed again, and copies add nothing to the index. ``state_dir/emitted/part=N``
+    holds what a batch emitted. The index part is committed last and marks the batch as finished; a stopped run
+    repeats at most one batch, with the same result.
+    """
+    m = minhash.min_agree(num_perm, threshold)
+    done = {int(n.split("=")[1]) for n in list_dirs(spark, f"{state_dir}/index", "part=")}
+    for shard in _shards(docs):
+        if shard in done:
+            continue
+        batch = docs.filter(F.col("shard") == shard)
+        work = f"{state_dir}/_signatures-{uuid.uuid4().hex}"
+        minhash.signatures(batch, "doc_id", "text", num_perm=num_perm, seed=seed).write.parquet(work)
+        sigs = spark.read.parquet(work)
+        different = sigs.select("signature").distinct()
+        keys = different.select("signature", F.explode(minhash.subset_keys(F.col("signature"), num_perm, m)).alias("key"))
+        emit_path = f"{state_dir}/emitted/part={shard}"
+        if not exists(spark, emit_path):
+            drop = minhash.losers(sigs, "doc_id", num_perm, threshold)
+            if done:
+                # The batch is the small side: the index is only filtered by it.
+                index = spark.read.parquet(f"{state_dir}/index").select("key")
+                seen = index.join(keys.select("key").distinct(), "key", "left_semi").distinct()
+                known = keys.join(seen, "key", "left_semi").select("signature").distinct()
+                drop = drop.union(sigs.join(known, "signature", "left_semi").select("doc_id")).distinct()
+            new = batch.select("doc_id", "shard", "source", "text").dropDuplicates(["doc_id"])
+            commit_folder(spark, new.join(drop, "doc_id", "left_anti"), emit_path)
+        commit_folder(spark, keys.select("key").distinct(), f"{state_dir}/index/part={shard}")
+        done.add(shard)
+    return spark.read.parquet(f"{state_dir}/emitted").select("doc_id", F.col("shard").cast("int"), "source", "text")
+
+
+def incremental_minhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawl shard as one delivery, in order, without near duplicates of what came before."""
+    docs = tables.crawl_docs(spark, tables_dir)
+    return near_dedup_against_seen(spark, docs, new_work_dir(spark, "incremental_minhash_dedup"))
+
+
 # ---------------------------------------------------------------- reference statements
 
 _BLANK = r"regexp_matches(text, '\A[\t-\r\x1c-\x20\x{85}\p{Z}]*\z')"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.lexicon import terms
 from refinery.operators import filters, html, pii
+from refinery.operators.quantiles import exact_quantiles
 from refinery.operators.clean import normalize_unicode_expr, normalize_whitespace_expr
 from refinery.functions.frames import barrier
 from refinery.plans.refine import block_terms
@@ -85,6 +86,52 @@ def script_profile_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+PERCENTS = {"p01": 1, "p05": 5, "p50": 50, "p95": 95, "p99": 99}
+
+
+def filter_measures_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the measure of each quality filter is spread over the documents of every declared language.
+
+    A threshold set between two of these values drops or keeps a known share. Every value belongs to a document.
+    """
+    docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull())
+    layout = filters.judge_bullet_ellipsis("text")
+    measures = {
+        "n_chars": filters.judge_length("text")["n_chars"],
+        "mean_word_len": filters.judge_mean_word_length("text")["mean_word_len"],
+        "symbol_ratio": filters.judge_symbol_ratio("text")["symbol_ratio"],
+        "bullet_ratio": layout["bullet_ratio"],
+        "ellipsis_ratio": layout["ellipsis_ratio"],
+    }
+    lang = F.lower(F.regexp_extract("lang_hint", r"\A[^-_]*", 0))
+    # Rows of one document are copies, so any of them will do; no text is shuffled.
+    per_doc = docs.select("doc_id", F.struct(lang.alias("lang"), *[m.cast("double").alias(n) for n, m in measures.items()]).alias("m"))
+    per_doc = per_doc.groupBy("doc_id").agg(F.min("m").alias("m"))
+    values = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(f"m.{n}").alias("value")) for n in measures]))
+    rows = per_doc.select(F.col("m.lang").alias("lang"), values.alias("v")).select("lang", "v.*")
+    return exact_quantiles(rows, ["lang", "measure"], "value", PERCENTS)
+
+
+def filter_measures_by_language_sql() -> str:
+    """The same from the statements of the single filters, values put in order group by group."""
+    from refinery.plans import judgements
+
+    reached = ", ".join(f"min(value) FILTER (WHERE 100 * place >= {p} * docs) AS {name}" for name, p in PERCENTS.items())
+    return f"""
+WITH docs AS (SELECT DISTINCT doc_id, lower(regexp_extract(lang_hint, '^[^-_]*')) AS lang FROM crawl_docs WHERE text IS NOT NULL),
+a AS ({judgements.FILTER_LENGTH_SQL}), b AS ({judgements.MEAN_WORD_LENGTH_SQL}),
+c AS ({judgements.SYMBOL_RATIO_SQL}), d AS ({judgements.BULLET_ELLIPSIS_SQL}),
+v AS (
+  SELECT doc_id, 'n_chars' AS measure, n_chars::DOUBLE AS value FROM a UNION SELECT doc_id, 'mean_word_len', mean_word_len FROM b
+  UNION SELECT doc_id, 'symbol_ratio', symbol_ratio FROM c UNION SELECT doc_id, 'bullet_ratio', bullet_ratio FROM d
+  UNION SELECT doc_id, 'ellipsis_ratio', ellipsis_ratio FROM d),
+r AS (
+  SELECT lang, measure, value, row_number() OVER (PARTITION BY lang, measure ORDER BY value) AS place, count(*) OVER (PARTITION BY lang, measure) AS docs
+  FROM docs JOIN v USING (doc_id) WHERE value IS NOT NULL)
+SELECT lang, measure, max(docs) AS docs, {reached} FROM r GROUP BY lang, measure
+"""
+
+
 def html_to_prose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetched page's body as prose (null bodies stay null)."""
     pages = tables.html_pages(spark, tables_dir)

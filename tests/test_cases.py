@@ -151,6 +151,17 @@ def test_html_to_prose(spark):
     assert one(spark, "plain text, no tags", lambda c: html_to_prose_expr(c, [])) == "plain text, no tags"
 
 
+def test_html_keeps_every_sentence_beside_menus_and_headings(spark):
+    # Invented page; its menu, heading and list have no full stops.
+    page = """<body><nav><a href="/">Home</a> <a href="/n">News</a></nav><ul><li>Shop<li>Contact</ul>
+        <h1>The old mill</h1><p>The mill stands
+        by the <a href="/river">river</a>. It is <b>very</b> old.<p>Nobody lives there<br>any more.
+        <h2>Guests</h2>Two guests came, <img src="x.png">and they stayed.<ul><li>They had bread.</li><li>Prices</li></ul>
+        <p><a href="/1">More about mills and rivers</a></p><button>Send</button></body>"""
+    out = one(spark, page, lambda c: html_to_prose_expr(c, []))
+    assert out == "The mill stands by the river. It is very old. Nobody lives there any more. Two guests came, and they stayed. They had bread."
+
+
 def test_vote_rules(spark):
     from refinery.operators.language import vote_expr
 

@@ -47,4 +47,4 @@ def test_final_length_check_does_not_rerun_cleaning(spark, tables_dir):
     df = refine.refine_chinese_df(tables.crawl_docs(spark, tables_dir), tables.lexicon_terms(spark, tables_dir))
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     # The entity decoder runs once (one Python evaluation node).
-    assert optimized.count("_unescape_html") == 1
+    assert optimized.count("unescape_html") == 1
