@@ -36,6 +36,8 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 from refinery.functions.text import let
 
+# Entries of the largest model matrix: half a gigabyte on every executor.
+MAX_CELLS = 1 << 27
 NUM_BUCKETS = 1 << 18
 ALPHA = 0.5
 GRAMS_PER_UNIT = 150
@@ -94,6 +96,8 @@ class LanguageModel:
 def _build(counts: DataFrame, doc_counts: dict, num_buckets: int, alpha: float) -> LanguageModel:
     """The model matrix from the (bounded) per-bucket counts."""
     labels = sorted(doc_counts)
+    if num_buckets * len(labels) > MAX_CELLS:
+        raise ValueError(f"{len(labels)} or more labels with {num_buckets} buckets are over {MAX_CELLS} entries: use fewer buckets")
     index = {lab: i for i, lab in enumerate(labels)}
     mat = np.zeros((num_buckets, len(labels)), dtype=np.float64)
     for r in counts.toLocalIterator():
@@ -116,7 +120,7 @@ def train(samples: DataFrame, text_col: str = "text", label_col: str = "lang",
         F.col(label_col).alias("lang"), F.explode(gram_buckets_udf(num_buckets)(F.col(text_col))).alias("bucket")
     )
     counts = grams.groupBy("bucket", "lang").count()
-    docs = {r[0]: r[1] for r in samples.groupBy(label_col).count().collect()}
+    docs = {r[0]: r[1] for r in samples.groupBy(label_col).count().limit(MAX_CELLS // num_buckets + 1).collect()}
     return _build(counts, docs, num_buckets, alpha)
 
 

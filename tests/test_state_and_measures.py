@@ -11,7 +11,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from refinery.operators import minhash, pii, split
+from refinery.operators import language, minhash, pii, split
 from refinery.operators.quantiles import exact_quantiles
 from refinery.operators.stages import DataFrameStage, drop_short_and_lower
 from refinery.plans import dedup_jobs, incremental, pipeline
@@ -79,6 +79,14 @@ def test_deliveries_equal_a_comparison_of_all_signatures(spark, tables_dir):
         assert (i in emitted) == (not any(n >= 8 and shard[j] < shard[i] for j, n in agree.items()))
 
 
+def test_language_models_have_a_largest_size(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_CELLS", 200)
+    samples = spark.createDataFrame([(f"l{i}", "some words") for i in range(9)], "lang string, text string")
+    with pytest.raises(ValueError, match="fewer buckets"):
+        language.train(samples, num_buckets=64)
+    assert len(language.train(samples, num_buckets=16).labels) == 9
+
+
 def test_copies_of_one_text_go_to_many_tasks(spark):
     sigs = spark.range(3000).select("id", F.array(*[F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + j) for j in range(10)]).alias("signature"))
     g = minhash.groups(sigs, "id")
