@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.inputs import documents
+from refinery.llm.inputs import documents, unused_name
 
 TABLE_SIZE = 65_537
 
@@ -50,12 +50,13 @@ def assign_shards(df: DataFrame, shards: Sequence[str], key_col: str = "doc_id",
     by its text, null texts in one slot. An empty table stays empty.
     """
     spark = df.sparkSession
+    slot = unused_name(df, "_slot")
     names = F.array(*[F.lit(s) for s in shards])
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, size)))), ",")
-    table = spark.range(1).select(F.posexplode(owners).alias("_slot", "_owner"))
-    table = table.select("_slot", F.get(names, F.col("_owner").cast("int")).alias("shard"))
-    placed = df.drop("shard").withColumn("_slot", slot_of(df[key_col], df[text_col], size))
-    return placed.join(F.broadcast(table), "_slot").drop("_slot")
+    table = spark.range(1).select(F.posexplode(owners).alias(slot, "_owner"))
+    table = table.select(slot, F.get(names, F.col("_owner").cast("int")).alias("shard"))
+    placed = df.drop("shard").withColumn(slot, slot_of(df[key_col], df[text_col], size))
+    return placed.join(F.broadcast(table), slot).drop(slot)
 
 
 def shard_documents(spark: SparkSession, tables_dir: str, n_shards: int = 256) -> DataFrame:

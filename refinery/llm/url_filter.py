@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.llm.inputs import unused_name
 from refinery.sources.tables import table_path
 
 MAX_RULE_CHARS = 100_000_000
@@ -96,8 +97,9 @@ def judge_urls(df: DataFrame, rules: Iterable[tuple[str, str]], url_col: str = "
         return pd.DataFrame(found, columns=["rule", "verdict"], dtype=object)
 
     host, path = host_and_path(df[url_col])
-    judged = df.withColumns({"host": host, "path": path}).withColumn("_judged", judge("host", "path"))
-    return judged.withColumns({"rule": F.col("_judged.rule"), "verdict": F.coalesce("_judged.verdict", F.lit(default))}).drop("_judged")
+    own = unused_name(df, "_judged")
+    judged = df.withColumns({"host": host, "path": path}).withColumn(own, judge("host", "path"))
+    return judged.withColumns({"rule": F.col(f"{own}.rule"), "verdict": F.coalesce(f"{own}.verdict", F.lit(default))}).drop(own)
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

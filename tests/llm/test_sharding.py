@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
 import pytest
 
 from refinery.llm.sharding import assign_shards, fill_table, shard_documents
+from refinery.llm.url_filter import RULES, judge_urls
 
 SHARDS = [f"s{i}" for i in range(20)]
 
@@ -37,3 +39,25 @@ def test_equal_keys_share_a_shard(spark):
 def test_no_python_on_executors(spark, tables_dir):
     plan = shard_documents(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow", plan) and "BroadcastHashJoin" in plan
+
+
+def test_table_equals_claiming_from_written_out_preferences():
+    size = 101
+    wishes = []
+    for s in SHARDS:
+        seed = hashlib.blake2b(s.encode(), digest_size=16).digest()
+        first, step = int.from_bytes(seed[:8], "big") % size, int.from_bytes(seed[8:], "big") % (size - 1) + 1
+        wishes.append([(first + k * step) % size for k in range(size)])
+        assert sorted(wishes[-1]) == list(range(size))
+    owner: dict[int, int] = {}
+    for turn in range(size):
+        shard = turn % len(SHARDS)
+        owner[next(slot for slot in wishes[shard] if slot not in owner)] = shard
+    assert fill_table(SHARDS, size) == [owner[i] for i in range(size)]
+
+
+def test_other_columns_may_have_any_names(spark):
+    df = spark.createDataFrame([(1, "a", 5, 6)], "doc_id long, text string, _slot int, _owner int")
+    assert assign_shards(df, SHARDS).select("_slot", "_owner").collect() == [(5, 6)]
+    urls = df.select(df.text.alias("url"), df._slot.alias("_judged"))
+    assert judge_urls(urls, RULES).select("_judged").collect() == [(5,)]
