@@ -1,16 +1,18 @@
-"""Word lists (blocklists, stop words, footer markers...) as Spark literals.
+"""Word lists (blocklists, stop words, footer markers...) and the search for their terms.
 
 A lexicon is a small parameter table ``(term_id, lang, kind, term)``.  The
-terms of one kind are turned into an array literal that every executor
-evaluates locally, so filtering a corpus needs no join and no shuffle.  Its size
-is that of the list, whatever the corpus.
+terms of one kind travel with the tasks, so filtering a corpus needs no join and
+no shuffle.  Each Python worker builds one automaton from them and reads every text
+once, however many terms there are.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
+from functools import lru_cache
 
+import ahocorasick
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +39,33 @@ def terms(
     return sorted(r[0] for r in q.collect())
 
 
+@lru_cache(maxsize=8)
+def _automaton(term_list: tuple[str, ...]) -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    for i, term in enumerate(term_list):
+        found.add_word(term, i)
+    found.make_automaton()
+    return found
+
+
+def present(text: Column, term_list: list[str]) -> Column:
+    """The listed terms that occur in ``text`` as substrings, overlapping ones too, in the order of the list.
+
+    Each term comes once. Null gives null; an empty text or list gives an empty array.
+    """
+    wanted = tuple(t for t in dict.fromkeys(term_list) if t)
+    if not wanted:
+        return F.when(text.isNotNull(), F.array().cast("array<string>"))
+
+    @F.pandas_udf("array<string>")
+    def search(texts: pd.Series) -> pd.Series:
+        find = _automaton(wanted).iter
+        return texts.map(lambda t: None if t is None else [wanted[i] for i in sorted({i for _, i in find(t)})])
+
+    return search(text)
+
+
 def count_present(text: Column, term_list: list[str]) -> Column:
     """Number of listed terms that occur in ``text`` as substrings (int)."""
-    if not term_list:
-        return F.when(text.isNotNull(), F.lit(0))
-    # One constant, however many terms there are.
-    arr = F.from_json(F.lit(json.dumps(term_list)), "array<string>")
-    return F.when(text.isNotNull(), F.size(F.filter(arr, lambda x: F.instr(text, x) > 0)))
+    found = present(text, term_list)
+    return F.when(found.isNotNull(), F.size(found))

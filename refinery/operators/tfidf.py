@@ -1,4 +1,4 @@
-"""Hashed term features and token-set similarity.
+"""Hashed term features and the sets made of them.
 
 Tokens are hashed into ``num_features`` buckets with Spark ML's ``HashingTF``
 (MurmurHash3 x86 32-bit of the UTF-8 bytes, seed 42, non-negative modulo the
@@ -8,22 +8,15 @@ so ``(bucket, tf)`` pairs come out as plain arrays without a Python UDF.
 Inverse document frequency is ``ln((N + 1) / (df + 1))``: it needs one global
 count and one per-bucket count, both bounded (a single row, and at most
 ``num_features`` rows), so they are joined by broadcast.
-
-Token-set similarity uses MinHash LSH over bucket sets: ``bands`` bands of
-``rows`` min-hashes each.  Records sharing a band are candidates, and every
-candidate is verified with the exact Jaccard similarity of its two sets.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from refinery.operators.minhash import min_hash_by_key
-from refinery.functions.frames import barrier
-
 NUM_FEATURES = 1 << 14
 
 _SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
@@ -76,42 +69,3 @@ def weighted_sets(df: DataFrame, id_col: str, tokens_col: str, num_features: int
     are left out."""
     weights = tfidf(df, id_col, tokens_col, num_features).filter(F.col("weight") > 0)
     return weights.groupBy(id_col).agg(F.array_sort(F.collect_list("bucket")).alias("set"))
-
-
-def jaccard(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two arrays of distinct values."""
-    inter = F.size(F.array_intersect(a, b)).cast("double")
-    return inter / (F.size(a) + F.size(b) - inter)
-
-
-def similar_set_pairs(
-    sets: DataFrame, id_col: str, min_jaccard: float = 0.1, bands: int = 48, rows: int = 2, seed: int = 7
-) -> DataFrame:
-    """``(a, b, jaccard)`` with ``a < b`` and exact ``jaccard > min_jaccard``.
-
-    A pair with similarity J becomes a candidate with probability
-    ``1 - (1 - J^rows)^bands`` (above 0.99999 for J >= 0.5 with the defaults).
-    """
-    elems = sets.select(id_col, F.explode("set").alias("_x")).select(id_col, F.xxhash64("_x").alias("_h"))
-    sigs = min_hash_by_key(elems, id_col, "_h", bands * rows, seed, "_sig")
-    keys = F.array(
-        *[F.xxhash64(F.lit(i), *[F.get(F.col("_sig"), i * rows + j) for j in range(rows)]) for i in range(bands)]
-    )
-    # Only ids travel through the band self-join; the sets are attached to the
-    # distinct candidate pairs afterwards.
-    banded = sigs.select(id_col, F.explode(keys).alias("_band")).repartition("_band")
-    pairs = (
-        banded.select(F.col(id_col).alias("a"), "_band")
-        .join(banded.select(F.col(id_col).alias("b"), "_band"), "_band")
-        .filter(F.col("a") < F.col("b"))
-        .select("a", "b")
-        .distinct()
-    )
-    cands = pairs.join(sets.select(F.col(id_col).alias("a"), F.col("set").alias("sa")), "a").join(
-        sets.select(F.col(id_col).alias("b"), F.col("set").alias("sb")), "b"
-    )
-    # Jaccard is at most min(|A|, |B|) / max(|A|, |B|): a cheap exact pre-filter.
-    na, nb = F.size("sa"), F.size("sb")
-    cands = cands.filter(F.least(na, nb) > F.lit(min_jaccard) * F.greatest(na, nb))
-    scored = barrier(cands.select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard")))
-    return scored.filter(F.col("jaccard") > min_jaccard)

@@ -15,6 +15,7 @@ from refinery.functions.text import NOT_WS
 from refinery.operators import minhash
 from refinery.operators.components import connected_components
 from refinery.operators.dedup_exact import KEY_COLS, dedup_exact, with_text_key
+from refinery.operators.set_join import containing_sets, distinct_sets
 from refinery.sources import tables
 from refinery.sources.io import write_jsonl
 from refinery.sources.schemas import CRAWL_SCHEMA, TIMESTAMP_FORMAT, WEB_SCHEMA, crawl_schema
@@ -269,3 +270,36 @@ SELECT doc_id,
        ELSE list_transform(range(1, len(w) - 11), lambda i: array_to_string(w[i:i + 12], '_')) END AS shingles
 FROM w
 """
+
+
+# ---------------------------------------------------------------- excerpts
+
+
+def contained_documents(spark: SparkSession, tables_dir: str, percent: int = 80) -> DataFrame:
+    """Documents that lie almost wholly inside a longer one, such as excerpts and teasers.
+
+    A document is contained when a larger set of 13-word shingles holds at least ``percent`` of its own. Every such
+    pair counts. ``container_id`` has the highest share, then the larger set, then the lower id. Shingles are compared by a 64-bit
+    hash. Null texts, and texts of fewer than 13 words, take no part.
+    """
+    docs = tables.crawl_docs(spark, tables_dir).select("doc_id", "text").dropDuplicates(["doc_id"])
+    shingles = minhash.word_shingles("text", 13)
+    sets = docs.select("doc_id", F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s))).alias("set"))
+    different, members = distinct_sets(sets, "doc_id")
+    copies = members.groupBy("key").agg(F.count(F.lit(1)).alias("copies"))
+    inside = containing_sets(different, percent).join(copies.withColumnRenamed("key", "b"), "b")
+    best = F.max(F.struct("share", "size_b", (-F.col("b")).alias("first"))).alias("best")
+    judged = inside.groupBy(F.col("a").alias("key")).agg(best, F.sum("copies").alias("containers"))
+    return members.join(judged, "key").select(
+        F.col("id").alias("doc_id"), (-F.col("best.first")).alias("container_id"), F.col("best.share").alias("share"), "containers"
+    )
+
+
+CONTAINED_DOCUMENTS_SQL = SHINGLE_DOCUMENTS_SQL.replace("WITH w", "WITH docs AS (WITH w", 1) + """),
+s AS (SELECT DISTINCT doc_id, unnest(shingles) AS shingle FROM docs),
+n AS (SELECT doc_id, count(*) AS size FROM s GROUP BY doc_id),
+p AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS shared FROM s a JOIN s b USING (shingle) WHERE a.doc_id <> b.doc_id GROUP BY ALL),
+i AS (SELECT a, b, shared / na.size AS share, nb.size AS size_b
+      FROM p JOIN n na ON na.doc_id = a JOIN n nb ON nb.doc_id = b WHERE nb.size > na.size AND 5 * shared >= 4 * na.size)
+SELECT a, arg_max(b, (share, size_b, -b)), max(share), count(*) FROM i GROUP BY a
+"""

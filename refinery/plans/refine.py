@@ -57,6 +57,11 @@ def rewrite(df: DataFrame, text_col: str, fn: Callable[[Column], Column]) -> Dat
     return df.withColumn(text_col, fn(F.col(text_col)))
 
 
+def to_prose(df: DataFrame, text_col: str, read_more: list[str]) -> DataFrame:
+    """Tagged texts as prose, computed once: later rules read the result inside lambdas, where its Python step can't run."""
+    return barrier(rewrite(barrier(df), text_col, lambda c: html.html_to_prose_expr(c, read_more)))
+
+
 def block_terms(lexicon: DataFrame, langs: list[str]) -> list[str]:
     """Blocklisted terms of the languages plus the terms listed for every language."""
     return terms(lexicon, "block", list(langs) + [None])
@@ -84,7 +89,7 @@ def refine_korean_df(df: DataFrame, lexicon: DataFrame, text_col: str = "text")
     footers = terms(lexicon, "footer")
     df = rewrite(df, text_col, lambda c: strip_boilerplate_expr(c, footers))
     read_more = terms(lexicon, "read_more", ["ko"])
-    df = rewrite(df, text_col, lambda c: html.html_to_prose_expr(c, read_more))
+    df = to_prose(df, text_col, read_more)
     df = rewrite(df, text_col, remove_repeated_phrases_expr)
     return barrier(df).filter(filters.judge_length(text_col)["keep"])
 
@@ -160,7 +165,7 @@ def _romance_like(df: DataFrame, lexicon: DataFrame, text_col: str, langs: list[
     df = rewrite(df, text_col, normalize_whitespace_expr)
     df = pii.mask_columns(df, pii.EMAIL_URL_RULES + pii_rules, text_col)
     read_more = terms(lexicon, "read_more", langs)
-    df = rewrite(df, text_col, lambda c: html.html_to_prose_expr(c, read_more))
+    df = to_prose(df, text_col, read_more)
     df = rewrite(df, text_col, remove_repeated_phrases_expr)
     return barrier(df).filter(filters.judge_length(text_col)["keep"])
 

@@ -3,12 +3,10 @@ and HTML pages turned into corpus documents."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.lexicon import terms
+from refinery.functions.lexicon import present, terms
 from refinery.operators import filters, html, pii
 from refinery.operators.quantiles import exact_quantiles
 from refinery.operators.clean import normalize_unicode_expr, normalize_whitespace_expr
@@ -48,10 +46,10 @@ def blocklist_term_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Terms that alone drop many documents may be too broad; terms without any are of no use.
     """
-    listed = tables.lexicon_terms(spark, tables_dir).filter("kind = 'block' AND term <> ''").select("term").distinct()
-    block = F.from_json(F.lit(json.dumps([r[0] for r in listed.collect()])), "array<string>")
+    lexicon = tables.lexicon_terms(spark, tables_dir)
+    listed = lexicon.filter("kind = 'block' AND term <> ''").select("term").distinct()
     docs = tables.crawl_docs(spark, tables_dir).filter(F.col("text").isNotNull())
-    hits = docs.select("doc_id", F.filter(block, lambda x: F.instr("text", x) > 0).alias("hits")).dropDuplicates(["doc_id"])
+    hits = docs.select("doc_id", present(F.col("text"), terms(lexicon, "block")).alias("hits")).dropDuplicates(["doc_id"])
     found = hits.select(F.explode("hits").alias("term"), (F.size("hits") == 1).alias("_alone")).groupBy("term").agg(
         F.count(F.lit(1)).alias("docs"), F.count_if("_alone").alias("sole")
     )

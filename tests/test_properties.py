@@ -12,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from refinery.operators import minhash, pii, sample, split, tfidf
-from refinery.plans import dedup_jobs, token_sets
+from refinery.operators import minhash, pii, sample, split
+from refinery.plans import dedup_jobs
 from refinery.sources import tables
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0  -     　"
@@ -174,19 +174,6 @@ def test_masking_is_repeatable_and_per_match(spark):
     assert first == again == "<|email_start|>a@x.org<|email_end|> <|email_start|>b@y.org<|email_end|>"
 
 
-def test_token_pairs_cover_high_similarity(spark, tables_dir):
-    sets = token_sets._sets(spark, tables_dir).collect()
-    got = {(r.a, r.b): r.jaccard for r in tfidf.similar_set_pairs(
-        spark.createDataFrame(sets), "rec_id", 0.1).collect()}
-    for x, y in combinations(sorted(sets, key=lambda r: r.rec_id), 2):
-        sx, sy = set(x.set), set(y.set)
-        j = len(sx & sy) / len(sx | sy)
-        if j >= 0.5:
-            assert (x.rec_id, y.rec_id) in got
-    for (a, b), j in got.items():
-        assert j > 0.1
-
-
 def test_sampling_is_stable_under_repartitioning(spark, tables_dir):
     df = tables.crawl_docs(spark, tables_dir)
     a = {r.doc_id for r in sample.sample_by_id(df, 0.1, 1234, "doc_id").collect()}
