@@ -5,7 +5,7 @@ joins and aggregates; see README.md for the map of the package.
 
 The few Python functions that run inside tasks (pandas UDFs) are pickled by
 value, so executors need the usual Python dependencies (NumPy, pandas,
-``regex``) but not this package itself.
+``regex``, ``pyahocorasick``) but not this package itself.
 """
 
 import sys

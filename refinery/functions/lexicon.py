@@ -2,14 +2,13 @@
 
 A lexicon is a small parameter table ``(term_id, lang, kind, term)``.  The
 terms of one kind travel with the tasks, so filtering a corpus needs no join and
-no shuffle.  Each Python worker builds one automaton from them and reads every text
+no shuffle.  Each task builds one automaton from them and reads every text
 once, however many terms there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import pandas as pd
@@ -39,15 +38,6 @@ def terms(
     return sorted(r[0] for r in q.collect())
 
 
-@lru_cache(maxsize=8)
-def _automaton(term_list: tuple[str, ...]) -> ahocorasick.Automaton:
-    found = ahocorasick.Automaton()
-    for i, term in enumerate(term_list):
-        found.add_word(term, i)
-    found.make_automaton()
-    return found
-
-
 def present(text: Column, term_list: list[str]) -> Column:
     """The listed terms that occur in ``text`` as substrings, overlapping ones too, in the order of the list.
 
@@ -58,9 +48,13 @@ def present(text: Column, term_list: list[str]) -> Column:
         return F.when(text.isNotNull(), F.array().cast("array<string>"))
 
     @F.pandas_udf("array<string>")
-    def search(texts: pd.Series) -> pd.Series:
-        find = _automaton(wanted).iter
-        return texts.map(lambda t: None if t is None else [wanted[i] for i in sorted({i for _, i in find(t)})])
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        automaton = ahocorasick.Automaton()
+        for i, term in enumerate(wanted):
+            automaton.add_word(term, i)
+        automaton.make_automaton()
+        for texts in batches:
+            yield texts.map(lambda t: None if t is None else [wanted[i] for i in sorted({i for _, i in automaton.iter(t)})])
 
     return search(text)
 
