@@ -1,5 +1,10 @@
 """Exact joins of records by the sets of values they hold.
 
+**Similar sets** (:func:`similar_sets`) are found by comparing blocks of sets: each pair of blocks meets in a task of
+its own, which counts the values that its sets share. Only pairs that are similar enough leave the task, so disk and network
+carry the sets, once for each block, and never the candidates, whose number grows with the square of the table.
+
+**Containing sets** (:func:`containing_sets`) come from an index.
 Two sets that overlap enough share one of their rarer values. Each set is therefore ordered by how
 many sets hold a value, rarest first, and only a leading part of it is posted to an index by value:
 as many values as a partner can't miss altogether. Sets that meet there are compared in full if their sizes,
@@ -14,13 +19,19 @@ Null and empty sets take no part; values must be different within a set.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.frames import barrier
 from refinery.sources.workspace import saved
 
-BLOCK = 2_000  # sets that hold one value and meet in one group
+BLOCK = 2_000  # sets that hold one value and meet in one group; fewer sets than this are never parted to compare them
+BLOCKS = 8  # blocks of a table whose size asks for no more
+BLOCK_VALUES = 10_000_000  # values of all sets of a block: what bounds the memory of a task
+ROWS = 128  # sets of one block that are compared with all of the other at a time
 
 
 def distinct_sets(sets: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
@@ -64,19 +75,72 @@ def _left_behind() -> Column:
     return F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) + 1
 
 
+def _shared_counts(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]):
+    """For each set on the left, in order, how many values it shares with each set on the right.
+
+    A side is all its values, set by set, and the size of each set. Values that many sets hold are counted by a matrix
+    product, the others through lists of their holders.
+    """
+    (values, sizes), n = right, len(right[1])
+    order = np.argsort(values, kind="stable")
+    holders = np.repeat(np.arange(n), sizes)[order]
+    known, starts = np.unique(values[order], return_index=True)
+    ends = np.append(starts[1:], len(values))
+    frequent = np.flatnonzero(8 * (ends - starts) > n)
+    column = np.full(len(known), -1)
+    column[frequent] = np.arange(len(frequent))
+    held = np.zeros((len(frequent), n), np.float32)
+    for c, v in enumerate(frequent):
+        held[c, holders[starts[v]:ends[v]]] = 1
+    values, sizes = left
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    place[known[place] != values] = -1
+    bounds = np.append(0, np.cumsum(sizes))
+    for first in range(0, len(sizes), ROWS):
+        sets = [p[p >= 0] for p in (place[bounds[i]:bounds[i + 1]] for i in range(first, min(first + ROWS, len(sizes))))]
+        has = np.zeros((len(sets), len(frequent)), np.float32)
+        for row, own in zip(has, sets):
+            row[column[own][column[own] >= 0]] = 1
+        for counts, own in zip(has @ held, sets):
+            rare = own[column[own] < 0]
+            lists = [holders[s:e] for s, e in zip(starts[rare].tolist(), ends[rare].tolist())]
+            yield counts + np.bincount(np.concatenate(lists), minlength=n) if lists else counts
+
+
+def _compare_blocks(rows: pa.Table, percent: int) -> pa.Table:
+    """The similar pairs between two blocks of sets, or within one."""
+    one_block = rows["_i"][0] == rows["_j"][0]
+    left = rows if one_block else rows.filter(pc.equal(rows["own"], rows["_i"]))
+    right = rows if one_block else rows.filter(pc.equal(rows["own"], rows["_j"]))
+    a, b, jaccard = [], [], []
+    if len(left) and len(right):
+        side = lambda t: (pc.list_flatten(t["set"]).to_numpy(), t["size"].to_numpy())
+        sizes, others = left["size"].to_numpy().astype("int64"), right["size"].to_numpy().astype("int64")
+        for i, shared in enumerate(_shared_counts(side(left), side(right))):
+            found = np.flatnonzero((100 + percent) * shared.astype("int64") >= percent * (sizes[i] + others))
+            found = found[found > i] if one_block else found
+            if len(found):
+                a.append(np.full(len(found), i))
+                b.append(found)
+                jaccard.append(shared[found] / (sizes[i] + others[found] - shared[found]).astype("float64"))
+    join = lambda parts, kind: np.concatenate([np.empty(0, kind), *parts])
+    return pa.table({"a": left["key"].take(join(a, "int64")), "b": right["key"].take(join(b, "int64")), "jaccard": join(jaccard, "float64")})
+
+
 def similar_sets(different: DataFrame, percent: int) -> DataFrame:
     """``(a, b, jaccard)`` for all pairs ``a < b`` of different sets whose Jaccard similarity reaches ``percent``.
 
     ``different`` comes from :func:`distinct_sets`. ``percent`` lies between 1 and 100.
     """
-    # A partner shares at least this part of a set, so it can't miss more than the rest.
-    posted = saved(_postings(different).where(F.expr(f"100 * (place - 1) <= {100 - percent} * size")), "postings")
-    a, b = F.col("size_a"), F.col("size_b")
-    enough = (100 + percent) * _left_behind() >= percent * (a + b)
-    sizes = (100 * a >= percent * b) & (100 * b >= percent * a)
-    pairs = _shared(_meet(posted, posted, (F.col("key_a") < F.col("key_b")) & sizes & enough), different)
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.where(100 * F.col("shared") >= percent * union).select("a", "b", (F.col("shared") / union).alias("jaccard"))
+    different = saved(different, "different-sets")
+    n, values = different.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    blocks = max(1, min(BLOCKS, -(-n // BLOCK)), -(-values // BLOCK_VALUES))
+    own, other = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = different.select("key", "set", "size", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("key", "set", "size", "own", F.least("own", "other").alias("_i"), F.greatest("own", "other").alias("_j"))
+    key = different.schema["key"].dataType.simpleString()
+    pairs = dealt.groupBy("_i", "_j").applyInArrow(lambda rows: _compare_blocks(rows, percent), f"a {key}, b {key}, jaccard double")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard")
 
 
 def containing_sets(different: DataFrame, percent: int) -> DataFrame:

@@ -53,3 +53,10 @@ def test_containing_sets_equal_all_pairs(spark, monkeypatch, percent, block):
 def test_empty_tables(spark):
     rows = frame(spark, [(1, None)])
     assert token_sets.similar_records(rows, "id", 50).collect() == [] == token_sets.lower_members(rows, "id", 50).collect()
+
+
+def test_candidates_are_compared_where_they_meet(spark):
+    """No join lists the sets that share a value: their pairs grow with the square of the table."""
+    different, _ = set_join.distinct_sets(frame(spark, invented_sets(3)), "id")
+    plan = set_join.similar_sets(different, 20)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
