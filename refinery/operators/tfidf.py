@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from refinery.sources.workspace import saved
+
 NUM_FEATURES = 1 << 14
 
 _SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
@@ -67,5 +69,11 @@ def weighted_sets(df: DataFrame, id_col: str, tokens_col: str, num_features: int
     """``(id, set)``: per distinct id, the sorted buckets with positive weight
     (buckets present in every record drop out).  Records with an empty set
     are left out."""
-    weights = tfidf(df, id_col, tokens_col, num_features).filter(F.col("weight") > 0)
-    return weights.groupBy(id_col).agg(F.array_sort(F.collect_list("bucket")).alias("set"))
+    counted = term_counts(df.select(id_col, tokens_col), tokens_col, num_features)
+    records = saved(counted.select(id_col, F.col("_idx").alias("set")).dropDuplicates([id_col]), "buckets")
+    # A weight is zero exactly where every record holds the bucket.
+    held = records.select(F.explode("set").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
+    total = records.agg(F.count(F.lit(1)).alias("_n"))
+    everywhere = held.join(F.broadcast(total), F.col("_df") == F.col("_n")).agg(F.collect_list("bucket").alias("_everywhere"))
+    weighted = records.crossJoin(F.broadcast(everywhere)).select(id_col, F.array_except("set", "_everywhere").alias("set"))
+    return weighted.where(F.size("set") > 0)
