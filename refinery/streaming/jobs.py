@@ -105,7 +105,8 @@ def run_language_counts(spark: SparkSession, stream: DataFrame, out_dir: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         path = f"{out_dir}/result/b={batch_id:012d}"
         if not exists(spark, path):
-            commit_folder(spark, batch.coalesce(1), path)
+            # Only the small result goes to one task; ``coalesce`` would take all of the state there with it.
+            commit_folder(spark, batch.repartition(1), path)
 
     q = (
         language_counts(stream)
