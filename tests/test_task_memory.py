@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark.sql import functions as F
+
+from refinery.sources import io
 from refinery.streaming import jobs as streaming
 
 
+def test_python_steps_of_a_written_job_get_few_texts_at_a_time(spark, scratch_dir):
+    @F.pandas_udf("long")
+    def together(ids: pd.Series) -> pd.Series:
+        return pd.Series([len(ids)] * len(ids))
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    io.write_jsonl(spark.range(0, 3000, 1, 1).select(together("id").alias("n")), f"{scratch_dir}/out")
+    rows = spark.read.schema("n long").json(f"{scratch_dir}/out")
+    assert rows.count() == 3000 and rows.agg(F.max("n")).first()[0] <= 500
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_streaming_state_is_not_gathered_in_one_task(spark, tables_dir, monkeypatch):
     plans, commit = [], streaming.commit_folder
     monkeypatch.setattr(streaming, "commit_folder", lambda s, df, path: plans.append(df._jdf.queryExecution().logical().toString()) or commit(s, df, path))
