@@ -235,7 +235,8 @@ def refine_by_lang_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
     run the basic quality gate.  Returns the union with a ``lang`` column.
     """
     from refinery.plans.quality import basic_gate
-    from refinery.sources.workspace import new_work_dir
+    from refinery.sources.io import PYTHON_ROWS
+    from refinery.sources.workspace import new_work_dir, settings
 
     lexicon = tables.lexicon_terms(spark, tables_dir)
     out, routed = new_work_dir(spark, "refine_by_lang_hint"), new_work_dir(spark, "routed-by-language")
@@ -254,5 +255,6 @@ def refine_by_lang_hint(spark: SparkSession, tables_dir: str) -> DataFrame:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    union.write.partitionBy("lang").mode("errorifexists").parquet(out)
+    with settings(spark, PYTHON_ROWS):
+        union.write.partitionBy("lang").mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

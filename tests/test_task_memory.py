@@ -5,7 +5,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
+from refinery.plans import refine
 from refinery.sources import io
+from refinery.sources.schemas import CRAWL_SCHEMA
 from refinery.streaming import jobs as streaming
 
 
@@ -21,6 +23,21 @@ def test_python_steps_of_a_written_job_get_few_texts_at_a_time(spark, scratch_di
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
 
 
+def test_python_steps_of_routed_records_get_few_texts_at_a_time(spark, scratch_dir, monkeypatch):
+    @F.pandas_udf("string")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([str(len(texts))] * len(texts))
+
+    monkeypatch.setattr(refine, "JOBS_BY_LANG", {"th": lambda df, lexicon, text_col: df.withColumn(text_col, together(text_col))})
+    n = 1500 * spark.sparkContext.defaultParallelism
+    values = {"doc_id": F.col("id"), "lang_hint": F.lit("th"), "text": F.lit("x")}
+    docs = spark.range(n).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CRAWL_SCHEMA])
+    docs.write.parquet(f"{scratch_dir}/crawl_docs.parquet")
+    spark.createDataFrame([(1, None, "block", "zzz")], "term_id long, lang string, kind string, term string").write.parquet(f"{scratch_dir}/lexicon_terms.parquet")
+    rows = refine.refine_by_lang_hint(spark, scratch_dir)
+    assert rows.count() == n and rows.agg(F.max(F.col("text").cast("int"))).first()[0] <= 500
+
+
 def test_streaming_state_is_not_gathered_in_one_task(spark, tables_dir, monkeypatch):
     plans, commit = [], streaming.commit_folder
     monkeypatch.setattr(streaming, "commit_folder", lambda s, df, path: plans.append(df._jdf.queryExecution().logical().toString()) or commit(s, df, path))
