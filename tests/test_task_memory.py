@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import sys
+import tracemalloc
+
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from refinery.operators import clean
 from refinery.plans import refine
 from refinery.sources import io
 from refinery.sources.schemas import CRAWL_SCHEMA
@@ -38,6 +44,19 @@ def test_python_steps_of_routed_records_get_few_texts_at_a_time(spark, scratch_d
     assert rows.count() == n and rows.agg(F.max(F.col("text").cast("int"))).first()[0] <= 500
 
 
+@pytest.mark.parametrize("step, text", [(clean.unescape_html, "&amp;" * 4000)])
+def test_texts_of_a_batch_are_read_one_by_one(step, text):
+    batch = pa.array([text] * 500)
+    tracemalloc.start()
+    try:
+        rewritten = step.func(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(rewritten) == 500 and len(rewritten[0].as_py()) == 4000
+    assert peak < 500 * sys.getsizeof(text)  # less than the texts of the batch take together
+
+
 def test_streaming_state_is_not_gathered_in_one_task(spark, tables_dir, monkeypatch):
     plans, commit = [], streaming.commit_folder
     monkeypatch.setattr(streaming, "commit_folder", lambda s, df, path: plans.append(df._jdf.queryExecution().logical().toString()) or commit(s, df, path))
