@@ -44,7 +44,7 @@ def test_python_steps_of_routed_records_get_few_texts_at_a_time(spark, scratch_d
     assert rows.count() == n and rows.agg(F.max(F.col("text").cast("int"))).first()[0] <= 500
 
 
-@pytest.mark.parametrize("step, text", [(clean.unescape_html, "&amp;" * 4000)])
+@pytest.mark.parametrize("step, text", [(clean.unescape_html, "&amp;" * 4000), (clean._nfc, "\u1100\u1161\u11a8" * 4000)])
 def test_texts_of_a_batch_are_read_one_by_one(step, text):
     batch = pa.array([text] * 500)
     tracemalloc.start()
