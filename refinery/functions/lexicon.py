@@ -8,10 +8,10 @@ once, however many terms there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +47,18 @@ def present(text: Column, term_list: list[str]) -> Column:
     if not wanted:
         return F.when(text.isNotNull(), F.array().cast("array<string>"))
 
-    @F.pandas_udf("array<string>")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = ahocorasick.Automaton()
-        for i, term in enumerate(wanted):
-            automaton.add_word(term, i)
-        automaton.make_automaton()
-        for texts in batches:
-            yield texts.map(lambda t: None if t is None else [wanted[i] for i in sorted({i for _, i in automaton.iter(t)})])
+    built = []  # the automaton, once a task has made it
+
+    @F.arrow_udf("array<string>")
+    def search(texts: pa.Array) -> pa.Array:
+        if not built:
+            automaton = ahocorasick.Automaton()
+            for i, term in enumerate(wanted):
+                automaton.add_word(term, i)
+            automaton.make_automaton()
+            built.append(automaton)
+        found = (None if t is None else [wanted[i] for i in sorted({i for _, i in built[0].iter(t)})] for t in (x.as_py() for x in texts))
+        return pa.array(found, pa.list_(pa.string()))
 
     return search(text)
 

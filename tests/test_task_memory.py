@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from refinery.operators import clean
 from refinery.plans import refine
 from refinery.sources import io
-from refinery.sources.schemas import CRAWL_SCHEMA
+from refinery.sources.schemas import CRAWL_SCHEMA, WEB_SCHEMA
 from refinery.streaming import jobs as streaming
 
 
@@ -57,6 +57,12 @@ def test_texts_of_a_batch_are_read_one_by_one(step, text):
     assert peak < 500 * sys.getsizeof(text)  # less than the texts of the batch take together
 
 
+def test_term_searches_of_one_filter_share_a_worker(spark):
+    lexicon = spark.createDataFrame([(1, "ja", "block", "zzz"), (2, "ja", "function", "の")], "term_id long, lang string, kind string, term string")
+    plan = refine.refine_japanese_df(spark.createDataFrame([], WEB_SCHEMA), lexicon)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # the terms, and the entities of the texts kept
+
+
 def test_streaming_state_is_not_gathered_in_one_task(spark, tables_dir, monkeypatch):
     plans, commit = [], streaming.commit_folder
     monkeypatch.setattr(streaming, "commit_folder", lambda s, df, path: plans.append(df._jdf.queryExecution().logical().toString()) or commit(s, df, path))
